@@ -16,6 +16,7 @@ from stageflow.functions.parsing import (
     purchase_flag,
     revenue_is_bad,
 )
+from stageflow.sources.raw import RAW_COLUMNS
 
 TYPED_COLUMNS = (
     "user_id",
@@ -31,8 +32,9 @@ TYPED_COLUMNS = (
 )
 
 
-def type_events(raw: DataFrame) -> DataFrame:
-    """Rename and type the ten raw text columns (a single projection, no shuffle)."""
+def type_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename and type the ten raw text columns (a single projection, no shuffle).
+    ``keep`` names extra columns of ``raw`` to carry along unchanged."""
     return raw.select(
         F.col("user_id"),
         F.col("session_id"),
@@ -44,6 +46,7 @@ def type_events(raw: DataFrame) -> DataFrame:
         F.col("product_category"),
         parse_revenue(F.col("revenue")).alias("revenue"),
         purchase_flag(F.col("bonus_flag")).alias("is_purchase"),
+        *keep,
     )
 
 
@@ -64,3 +67,14 @@ def split_valid_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = type_events(flagged.filter(F.col("reason").isNull()).drop("reason"))
     bad = flagged.filter(F.col("reason").isNotNull())
     return good, bad
+
+
+def raw_digest(raw: DataFrame) -> DataFrame:
+    """Add ``raw_digest``: a SHA-256 fingerprint of the ten raw texts (NULL-aware), the
+    identity used to recognise a re-sent raw row."""
+    return raw.withColumn("raw_digest", F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
+
+
+def type_events_keyed(raw: DataFrame) -> DataFrame:
+    """Typed events plus the ``raw_digest`` of the raw row each came from."""
+    return type_events(raw_digest(raw), keep=("raw_digest",))

@@ -65,8 +65,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
-    "nullValue": "\u0000NULL\u0000",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
@@ -76,8 +76,9 @@ CSV_OPTIONS = {
 def export_csv(df: DataFrame, target: str) -> None:
     """Write ``df`` as a CSV folder with one header line, replacing an earlier export.
 
-    Quotes and embedded line breaks are escaped, NULL and the empty string stay distinct,
-    and timestamps keep microseconds.
+    Quotes and embedded line breaks are escaped, outer blanks are kept, NULL is written as
+    an unquoted empty field and the empty string as a quoted one, and timestamps keep
+    microseconds.
     """
     writer = df.write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
