@@ -229,8 +229,12 @@ def _calendar_funnel(ev: DataFrame, keys: list[Column], names: list[str], stages
 def daily_funnel(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct sessions per stage per calendar day of the event, with the day's
     conversion; a session crossing midnight counts on both days."""
-    day = F.to_date(F.col(spec.time)).alias("event_date")
-    out = _calendar_funnel(ev, [day], ["event_date"], spec.stages, spec)
+    return daily_funnel_from(ev, F.to_date(F.col(spec.time)), spec)
+
+
+def daily_funnel_from(ev: DataFrame, day: Column, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """:func:`daily_funnel` over rows that carry their day in the ``day`` expression."""
+    out = _calendar_funnel(ev, [day.alias("event_date")], ["event_date"], spec.stages, spec)
     return out.select(
         "event_date",
         *[F.col(f"_n{s.num}").alias(f"{s.key}_sessions") for s in spec.stages],

@@ -154,20 +154,16 @@ def session_rollup(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
-def session_table(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, furthest: str = "alphabetical") -> DataFrame:
-    """The flat one-row-per-session table behind the dashboard.
+def session_table_aggregates(spec: FunnelSpec = DEFAULT_SPEC) -> list[Column]:
+    """Per-session aggregates behind the session table. They merge by re-aggregation,
+    so the same list serves batch rollups and streaming state."""
+    return [_first_touch_struct(spec), *_rollup_aggs(spec)]
 
-    First touch and the rollup come from one aggregate over the session key (no self
-    join). ``furthest='ordinal'`` labels the furthest stage by its number instead of the
-    alphabetical maximum.
-    """
+
+def finish_session_table(agg: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, furthest: str = "alphabetical") -> DataFrame:
+    """The 19 session-table columns from :func:`session_table_aggregates` output."""
     if furthest not in ("alphabetical", "ordinal"):
         raise ValueError("furthest must be 'alphabetical' or 'ordinal'")
-    agg = (
-        ev.filter(F.col(spec.session).isNotNull())
-        .groupBy(spec.session)
-        .agg(_first_touch_struct(spec), *_rollup_aggs(spec))
-    )
     start = F.col("session_start")
     label = (
         F.col("furthest_stage")
@@ -195,6 +191,21 @@ def session_table(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, furthest: str
     )
 
 
+def session_table(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, furthest: str = "alphabetical") -> DataFrame:
+    """The flat one-row-per-session table behind the dashboard.
+
+    First touch and the rollup come from one aggregate over the session key (no self
+    join). ``furthest='ordinal'`` labels the furthest stage by its number instead of the
+    alphabetical maximum.
+    """
+    agg = (
+        ev.filter(F.col(spec.session).isNotNull())
+        .groupBy(spec.session)
+        .agg(*session_table_aggregates(spec))
+    )
+    return finish_session_table(agg, spec, furthest)
+
+
 def session_count(st: DataFrame) -> DataFrame:
     """Number of rows of the session table."""
     return st.agg(F.count(F.lit(1)).alias("total_sessions"))
