@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from stageflow.functions.rounding import pct
 from stageflow.spec import DEFAULT_SPEC, FunnelSpec
@@ -31,7 +32,7 @@ def segment_counts(st: DataFrame, segments: tuple[str, ...], spec: FunnelSpec =
     )
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def normal_two_sided_p(z: pd.Series) -> pd.Series:
     """Two-sided tail probability of the standard normal at |z|."""
     return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if v is not None and not pd.isna(v) else None).astype("float64")
@@ -75,6 +76,14 @@ def conversion_rate_intervals(st: DataFrame, segments: tuple[str, ...] | None =
     )
 
 
+REPLICATE_GROUPS = 64
+
+
+def _replicate_gaps(pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """All replicates of one group of replicate ids."""
+    return pd.concat([_replicate_gap(part, seed) for _, part in pdf.groupby("replicate", sort=True)], ignore_index=True)
+
+
 def _replicate_gap(pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
     """One replicate of the gap between the best and worst conversion rate.
 
@@ -104,9 +113,11 @@ def _replicate_gap(pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
 
 
 def bootstrap_gap_interval(st: DataFrame, segment: str = "device", replicates: int = 1000, level: float = 0.95,
-                           seed: int = 7, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+                           seed: int = 7, min_sessions: int = 100, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Bootstrap confidence interval of the gap, in points, between the best and worst
-    converting value of ``segment`` (NULL values left out; ties go to the first name).
+    converting value of ``segment`` among values with at least ``min_sessions`` sessions
+    (NULL values left out; ties go to the first name). The floor keeps rare spelling
+    variants of a value, whose rates rest on a handful of sessions, from deciding the gap.
 
     Sessions are resampled with Poisson(1) weights (the Poisson bootstrap). The weights
     only enter through per-segment totals, so a replicate needs the segment counts, not
@@ -115,12 +126,12 @@ def bootstrap_gap_interval(st: DataFrame, segment: str = "device", replicates: i
     """
     counts = (
         segment_counts(st, (segment,), spec)
-        .filter(F.col("segment").isNotNull())
+        .filter(F.col("segment").isNotNull() & (F.col("sessions") >= min_sessions))
         .select("segment", "sessions", "purchases")
     )
     grid = counts.select("*", F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("replicate"))
-    gaps = grid.groupBy("replicate").applyInPandas(
-        lambda pdf: _replicate_gap(pdf, seed), "replicate int, gap double, best string, worst string"
+    gaps = grid.groupBy(F.pmod(F.col("replicate"), F.lit(REPLICATE_GROUPS))).applyInPandas(
+        lambda pdf: _replicate_gaps(pdf, seed), "replicate int, gap double, best string, worst string"
     )
     resampled = F.when(F.col("replicate") >= 0, F.col("gap"))
     observed = F.col("replicate") < 0

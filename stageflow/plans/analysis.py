@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stageflow.operators import approx, spend, stats, users
+from stageflow.operators import approx, forecast, models, spend, stats, users
 from stageflow.plans.inputs import campaign_spend, sessions, typed_events
 
 
@@ -43,3 +43,15 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_daily_active_users(typed_events(spark, data_dir))
+
+
+def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.conversion_propensity(sessions(spark, data_dir))
+
+
+def checkout_abandonment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.checkout_abandonment_risk(sessions(spark, data_dir), typed_events(spark, data_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.daily_revenue_forecast(typed_events(spark, data_dir), horizon=7)
