@@ -67,6 +67,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
@@ -77,7 +78,7 @@ def export_csv(df: DataFrame, target: str) -> None:
     """Write ``df`` as a CSV folder with one header line, replacing an earlier export.
 
     Quotes and embedded line breaks are escaped, outer blanks are kept, NULL is written as
-    an unquoted empty field and the empty string as a quoted one, and timestamps keep
+    ``\\N`` and the empty string as ``""``, so the two stay apart, and timestamps keep
     microseconds.
     """
     writer = df.write.mode("overwrite")
