@@ -1,11 +1,13 @@
 """Learned scores over sessions: purchase propensity at the first event and checkout
 abandonment risk at the first checkout.
 
-Both train Spark ML logistic regressions on hashed categorical features (no vocabulary is
-collected to the driver, so rare long category texts cannot grow the model) plus a few
-numeric features. Training uses sessions that start before a cut-off date; sessions on or
-after it are scored. Visitor history uses only earlier days, built from one row per
-(visitor, day), so a very active visitor costs at most one row per day.
+Both train Spark ML logistic regressions on a few numeric features. A categorical input
+enters as the logit of its smoothed training rate, encoded out of fold for training rows
+(a grouped aggregate joined back on the key, so no vocabulary is collected to the
+driver). Sessions that start before a cut-off date train the model; later ones are
+scored. The signal in the first touch is weak, and richer inputs (hour, weekday, region,
+channel, visitor history) overfitted on small data, so the first-event model keeps only
+the device and category pair.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,45 +25,65 @@ from stageflow.functions.stages import is_stage
 from stageflow.spec import DEFAULT_SPEC, FunnelSpec
 
 SCORING_START = dt.date(2026, 2, 23)
-HASH_FEATURES = 1 << 14
-
-
-def visitor_history(st: DataFrame) -> DataFrame:
-    """Per (visitor, day): sessions and converted sessions the visitor had on earlier
-    days. The running window runs over one row per visitor and day."""
-    daily = (
-        st.filter(F.col("user_id").isNotNull() & F.col("session_date").isNotNull())
-        .groupBy("user_id", "session_date")
-        .agg(F.count(F.lit(1)).alias("_s"), F.count_if(F.col("reached_purchase") == 1).alias("_c"))
-    )
-    before = Window.partitionBy("user_id").orderBy("session_date").rowsBetween(Window.unboundedPreceding, -1)
-    return daily.select(
-        "user_id",
-        "session_date",
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).cast("double").alias("prior_sessions"),
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).cast("double").alias("prior_purchases"),
-    )
 
 
 def _first_event_features(st: DataFrame) -> DataFrame:
-    start = F.col("session_start")
-    hist = visitor_history(st)
-    with_hist = st.join(hist, ["user_id", "session_date"], "left")
-    return with_hist.select(
+    """Inputs known at a session's first event: the first-touch device and category pair."""
+    return st.select(
         "*",
-        F.coalesce(F.hour(start).cast("string"), F.lit("none")).alias("start_hour"),
-        F.coalesce(F.col("day_of_week"), F.lit("none")).alias("start_weekday"),
         F.concat_ws("|", F.coalesce(F.col("device"), F.lit("")), F.coalesce(F.col("product_category"), F.lit(""))).alias(
             "device_category"
         ),
-        F.col("user_id").isNull().cast("double").alias("anonymous"),
-        F.log1p(F.coalesce(F.col("prior_sessions"), F.lit(0.0))).alias("log_prior_sessions"),
-        F.log1p(F.coalesce(F.col("prior_purchases"), F.lit(0.0))).alias("log_prior_purchases"),
     )
 
 
-_CATEGORICAL = ["device", "region", "channel", "product_category", "start_hour", "start_weekday", "device_category"]
-_NUMERIC = ["anonymous", "log_prior_sessions", "log_prior_purchases"]
+_CATEGORICAL = ["device_category"]
+
+# Pseudo-count of the prior in the smoothed per-key rates, and the number of folds used
+# to encode training rows with rates from the other folds only.
+SMOOTHING = 5.0
+FOLDS = 5
+
+
+def _logit(p):
+    clipped = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+    return F.log(clipped / (1 - clipped))
+
+
+def _rate_features(filled: DataFrame, is_train, keys: list[str]) -> DataFrame:
+    """Replace each categorical key by the logit of its smoothed training rate minus the
+    logit of the overall training rate (0 for keys unseen in training).
+
+    Training rows are encoded with rates from the other folds only, so the model cannot
+    learn from a row's own label through its key. Each rate is a grouped aggregate per
+    (key, fold) with window totals over those aggregated rows, joined back on the key.
+    """
+    fold = F.pmod(F.xxhash64("session_id"), F.lit(FOLDS)).cast("int")
+    rows = filled.select("*", F.when(is_train, fold).alias("_fold"))
+    out = rows
+    for k in keys:
+        per_fold = rows.filter(F.col("_fold").isNotNull()).groupBy(k, "_fold").agg(
+            F.sum("label").alias("_x"), F.count(F.lit(1)).alias("_n")
+        )
+        per_key = Window.partitionBy(k)
+        everything = Window.partitionBy()
+        stats = per_fold.select(
+            k, "_fold", "_x", "_n",
+            F.sum("_x").over(per_key).alias("_kx"), F.sum("_n").over(per_key).alias("_kn"),
+            (F.sum("_x").over(everything) / F.sum("_n").over(everything)).alias("_prior"),
+        )
+
+        def smoothed(x, n):
+            return _logit((x + SMOOTHING * F.col("_prior")) / (n + SMOOTHING)) - _logit(F.col("_prior"))
+
+        in_fold = stats.select(k, "_fold", smoothed(F.col("_kx") - F.col("_x"), F.col("_kn") - F.col("_n")).alias("_oof"))
+        whole = stats.groupBy(k).agg(F.first("_kx").alias("_kx"), F.first("_kn").alias("_kn"), F.first("_prior").alias("_prior"))
+        whole = whole.select(k, smoothed(F.col("_kx"), F.col("_kn")).alias("_all"))
+        out = out.join(in_fold, [k, "_fold"], "left").join(whole, k, "left")
+        out = out.withColumn(
+            f"rate_{k}", F.coalesce(F.when(F.col("_fold").isNotNull(), F.col("_oof")).otherwise(F.col("_all")), F.lit(0.0))
+        ).drop("_oof", "_all")
+    return out
 
 
 def _fit_and_score(features: DataFrame, label: str, categorical: list[str], numeric: list[str],
@@ -73,28 +95,27 @@ def _fit_and_score(features: DataFrame, label: str, categorical: list[str], nume
         *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")).alias(c) for c in categorical],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
     )
-    train = filled.filter(F.col("session_date") < F.lit(scoring_start))
-    score = filled.filter(F.col("session_date") >= F.lit(scoring_start))
+    is_train = F.col("session_date") < F.lit(scoring_start)
+    encoded = _rate_features(filled, is_train, categorical)
+    inputs = [f"rate_{k}" for k in categorical] + numeric
     pipeline = Pipeline(
         stages=[
-            FeatureHasher(inputCols=categorical, outputCol="_cat", numFeatures=HASH_FEATURES,
-                          categoricalCols=categorical),
-            VectorAssembler(inputCols=["_cat", *numeric], outputCol="features"),
+            VectorAssembler(inputCols=inputs, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001,
-                               elasticNetParam=0.0, maxIter=100, standardization=False),
+                               elasticNetParam=0.0, maxIter=100),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(score)
+    model = pipeline.fit(encoded.filter(is_train))
+    scored = model.transform(encoded.filter(~is_train & F.col("session_date").isNotNull()))
     return scored.select("session_id", vector_to_array("probability")[1].alias(out_col))
 
 
 def conversion_propensity(st: DataFrame, scoring_start: dt.date = SCORING_START,
                           spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Chance that a session ends in a purchase from what is known at its first event:
-    first-touch segments, start hour and weekday, and the visitor's earlier days."""
+    """Chance that a session ends in a purchase from what is known at its first event,
+    scored from the first-touch device and category pair."""
     features = _first_event_features(st)
-    return _fit_and_score(features, f"reached_{spec.last.key}", _CATEGORICAL, _NUMERIC, scoring_start,
+    return _fit_and_score(features, f"reached_{spec.last.key}", _CATEGORICAL, [], scoring_start,
                           "purchase_probability")
 
 
@@ -134,13 +155,12 @@ def checkout_features(st: DataFrame, ev: DataFrame, spec: FunnelSpec = DEFAULT_S
 
 def checkout_abandonment_risk(st: DataFrame, ev: DataFrame, scoring_start: dt.date = SCORING_START,
                               spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Chance that a session reaching checkout leaves without buying, from first-touch
-    segments, start time, its events up to the first checkout and the visitor's earlier
-    days."""
+    """Chance that a session reaching checkout leaves without buying, from its first-touch
+    device and category pair and its events up to the first checkout."""
     checkouts = st.filter(F.col(f"reached_{spec.stages[-2].key}") == 1)
     features = _first_event_features(checkouts).join(checkout_features(checkouts, ev, spec), "session_id", "left")
     features = features.withColumn("_abandoned", (F.col(f"reached_{spec.last.key}") == 0).cast("int"))
-    numeric = _NUMERIC + [
+    numeric = [
         "log_events_to_checkout", "log_carts_to_checkout", "log_browses_to_checkout",
         "categories_to_checkout", "log_minutes_to_checkout", "paid_shipping",
     ]
