@@ -19,6 +19,9 @@ REVENUE_PATTERN = r"^(-?)(\d+)(?:\.(\d+))?$"
 # Integer digits (after leading zeros) that can still fit decimal(10,2) after rounding.
 _MAX_REVENUE_INT_DIGITS = 9
 
+# Amounts that are already exact decimal(10,2) values: cast directly, no rounding needed.
+_PLAIN_REVENUE_PATTERN = r"^-?\d{1,8}(\.\d{1,2})?$"
+
 
 def parse_event_time(text: Column) -> Column:
     """Parse event time text to ``timestamp_ntz``.
@@ -46,7 +49,7 @@ def parse_revenue(text: Column) -> Column:
     whole = F.regexp_replace(F.regexp_extract(text, REVENUE_PATTERN, 2), r"^0+(?=\d)", "")
     frac3 = F.rpad(F.regexp_extract(text, REVENUE_PATTERN, 3), 3, "0")
     exact = F.concat(sign, whole, F.lit("."), frac3).try_cast("decimal(12,3)")
-    return F.when(
+    return F.when(text.rlike(_PLAIN_REVENUE_PATTERN), text.try_cast("decimal(10,2)")).when(
         text.rlike(REVENUE_PATTERN) & (F.length(whole) <= _MAX_REVENUE_INT_DIGITS),
         F.round(exact, 2).try_cast("decimal(10,2)"),
     )
