@@ -115,9 +115,19 @@ def session_first_touch(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataF
 
 
 def _furthest_label_alphabetical(spec: FunnelSpec) -> Column:
-    names = [s.event for s in spec.stages]
+    """Alphabetically greatest stage name over a session's events, other and NULL names
+    counting as the first stage. Built from integer presence flags, checked from the
+    greatest name down, so the aggregate keeps no string state."""
+    names = {s.event for s in spec.stages}
     ev = F.col(spec.event)
-    return F.max(F.when(ev.isin(names), ev).otherwise(F.lit(spec.first.event)))
+    expr = None
+    for s in sorted(spec.stages, key=lambda st: st.event.encode("utf-8"), reverse=True):
+        cond = is_stage(spec, s)
+        if s.num == spec.first.num:
+            cond = cond | ev.isNull() | ~ev.isin(list(names))
+        present = F.max(cond.cast("int")) == 1
+        expr = (F.when if expr is None else expr.when)(present, F.lit(s.event))
+    return expr
 
 
 def _rollup_aggs(spec: FunnelSpec) -> list[Column]:
