@@ -51,3 +51,5 @@ SEGMENT_VALUE_COUNTS_SQL = over_typed_events(
 )
 
 INGEST_TYPED_EVENTS_SQL = over_typed_events("SELECT * FROM typed_events")
+
+READ_RAW_EVENTS_SQL = "SELECT * FROM funnel_raw"

@@ -211,3 +211,15 @@ def new_vs_returning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.user_rollup(sessions(spark, data_dir))
+
+
+def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_events(spark, data_dir)
+
+
+def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed_events(spark, data_dir)
+
+
+def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions(spark, data_dir)

@@ -32,9 +32,15 @@ TYPED_COLUMNS = (
 )
 
 
-def type_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def type_events(raw: DataFrame, keep: tuple[str, ...] = (), column_map: dict[str, str] | None = None) -> DataFrame:
     """Rename and type the ten raw text columns (a single projection, no shuffle).
-    ``keep`` names extra columns of ``raw`` to carry along unchanged."""
+
+    ``keep`` names extra columns of ``raw`` to carry along unchanged. ``column_map`` maps
+    column names of an extract that differ (for example ``{"Bonus_Flag": "bonus_flag"}``)
+    to the raw names used here.
+    """
+    if column_map:
+        raw = raw.withColumnsRenamed(column_map)
     return raw.select(
         F.col("user_id"),
         F.col("session_id"),

@@ -89,3 +89,16 @@ def test_money_mean_rounds_the_exact_mean(spark):
                                "t decimal(20,2), n long")
     got = [r[0] for r in df.select(money_mean(F.col("t"), F.col("n"))).collect()]
     assert got == [Decimal("0.03"), Decimal("-0.03"), Decimal("3.33"), None]
+
+
+def test_column_map_renames_extract_columns(spark):
+    from stageflow.sources.events import type_events
+
+    # A made-up extract whose flag column is spelled differently.
+    df = spark.createDataFrame(
+        [("U", "s", "2026-02-02 09:00:00", "Purchase", "d", "r", "c", "p", "1.00", "No")],
+        "user_id string, session_id string, event_time string, event string, device string, region string, "
+        "channel string, product_category string, revenue string, Bonus_Flag string",
+    )
+    row = type_events(df, column_map={"Bonus_Flag": "bonus_flag"}).first()
+    assert row.is_purchase is True and row.revenue == Decimal("1.00")
