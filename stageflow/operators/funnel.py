@@ -136,16 +136,18 @@ def _outcome(converted: Column) -> Column:
     return F.when(converted == 1, F.lit("Converted")).otherwise(F.lit("Not Converted"))
 
 
-def _exact_median(hist: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """Linearly interpolated median per ``key`` from (key, value, weight) histogram rows,
-    computed exactly in decimals: the mean of the values at the two middle ranks.
+def middle_values(hist: DataFrame, key: str | list[str], value: str, weight: str) -> DataFrame:
+    """The values at the two middle ranks per ``key`` (one column or a list) from
+    (key..., value, weight) histogram rows, as columns ``lower_middle`` and
+    ``upper_middle``; equal when the weights add up to an odd count.
 
     The window runs over histogram rows (distinct values), not over input rows.
     """
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy(*keys)
     ranked = hist.select(
-        key,
+        *keys,
         value,
         F.sum(weight).over(w).alias("_cum"),
         (F.sum(weight).over(w) - F.col(weight)).alias("_before"),
@@ -157,7 +159,14 @@ def _exact_median(hist: DataFrame, key: str, value: str, weight: str) -> DataFra
     def at(rank: Column) -> Column:
         return F.min(F.when((F.col("_before") < rank) & (rank <= F.col("_cum")), F.col(value)))
 
-    return ranked.groupBy(key).agg(((at(lo) + at(hi)) / 2).alias("median"))
+    return ranked.groupBy(*keys).agg(at(lo).alias("lower_middle"), at(hi).alias("upper_middle"))
+
+
+def _exact_median(hist: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    """Linearly interpolated median per ``key`` from (key, value, weight) histogram rows,
+    computed exactly in decimals: the mean of the values at the two middle ranks."""
+    mids = middle_values(hist, key, value, weight)
+    return mids.select(key, ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median"))
 
 
 def time_to_convert(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stageflow.operators import approx, forecast, models, spend, stats, users
+from stageflow.operators import approx, forecast, journeys, models, spend, stats, users
 from stageflow.plans.inputs import campaign_spend, sessions, typed_events
 
 
@@ -55,3 +55,15 @@ def checkout_abandonment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_revenue_forecast(typed_events(spark, data_dir), horizon=7)
+
+
+def stage_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.stage_dwell_times(typed_events(spark, data_dir))
+
+
+def weekly_visitor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.weekly_visitor_cohorts(sessions(spark, data_dir))
+
+
+def segment_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.segment_pair_lift(sessions(spark, data_dir), "channel", "device")

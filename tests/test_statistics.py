@@ -4,12 +4,13 @@ computation in Python or the quality bar it promises."""
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from stageflow.operators import approx, forecast, models, stats
+from stageflow.operators import approx, forecast, journeys, models, stats
 from stageflow.plans.inputs import sessions, typed_events
 
 
@@ -42,6 +43,47 @@ def test_significance_matches_brute_force(st):
         assert got[v].p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-9, abs=1e-15)
 
 
+def _exact_pct(x, n):
+    return float(round_half_up(Fraction(100 * x, n))) if n else None
+
+
+def round_half_up(f: Fraction) -> Fraction:
+    """Round a non-negative fraction to 2 places, halves away from zero."""
+    return Fraction(math.floor(f * 100 + Fraction(1, 2)), 100)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pair_lift_matches_brute_force(spark, data_root, folder):
+    table = sessions(spark, f"{data_root}/{folder}")
+    rows = table.select("channel", "device", "reached_purchase").collect()
+    got = {(r.channel, r.device): r for r in journeys.segment_pair_lift(table).collect()}
+    pairs = {(r.channel, r.device) for r in rows}
+    assert set(got) == pairs
+    n, x = len(rows), sum(r.reached_purchase for r in rows)
+    for c, d in pairs:
+        n1 = sum(1 for r in rows if (r.channel, r.device) == (c, d))
+        x1 = sum(r.reached_purchase for r in rows if (r.channel, r.device) == (c, d))
+        nc = sum(1 for r in rows if r.channel == c)
+        xc = sum(r.reached_purchase for r in rows if r.channel == c)
+        nd = sum(1 for r in rows if r.device == d)
+        xd = sum(r.reached_purchase for r in rows if r.device == d)
+        g = got[(c, d)]
+        assert (g.sessions, g.purchases) == (n1, x1)
+        assert g.conversion_pct == _exact_pct(x1, n1)
+        assert g.channel_conversion_pct == _exact_pct(xc, nc)
+        assert g.device_conversion_pct == _exact_pct(xd, nd)
+        assert g.lift_vs_channel == (pytest.approx((x1 / n1) / (xc / nc), rel=1e-12) if xc else None)
+        assert g.lift_vs_device == (pytest.approx((x1 / n1) / (xd / nd), rel=1e-12) if xd else None)
+        n2, x2 = n - n1, x - x1
+        p = x / n
+        if n2 == 0 or p in (0, 1):
+            assert g.z_score is None and g.p_value is None
+            continue
+        z = (x1 / n1 - x2 / n2) / math.sqrt(p * (1 - p) * (1 / n1 + 1 / n2))
+        assert g.z_score == pytest.approx(z, rel=1e-9, abs=1e-12)
+        assert g.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-9, abs=1e-12)
+
+
 def test_wilson_interval_brackets_the_rate(st):
     for r in stats.conversion_rate_intervals(st).collect():
         assert -1e-9 <= r.ci_low_pct <= r.conversion_pct + 1e-9 and r.conversion_pct <= r.ci_high_pct <= 100 + 1e-9
