@@ -207,24 +207,67 @@ def new_vs_returning(st: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFram
     """KPI columns for each visitor's first session ('New'), later sessions
     ('Returning') and sessions without a visitor id ('Unknown').
 
-    The first session per visitor comes from a min over a struct per user (partially
-    aggregated, so a very active visitor costs one row per task), joined back on the
-    unique session id rather than on the skewed user id.
+    One aggregate per visitor (NULL visitor included) carries the first session, as a min
+    over a struct holding its measures, next to the visitor's totals; the later sessions
+    are the totals minus the first. The aggregate keeps fixed-size state and is partially
+    aggregated, so a very active visitor costs one row per task, and the session table is
+    computed once with no join back to it.
     """
     start = F.col("session_start")
-    first = (
-        st.filter(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.min(F.struct(start.isNotNull().alias("k"), start.alias("t"), F.col("session_id").alias("s"))).alias("_f"))
-        .select(F.col("_f.s").alias("session_id"), F.lit(True).alias("_first"))
+    flags = [f"reached_{s.key}" for s in spec.stages]
+    buy_rev = F.when(F.col(f"reached_{spec.last.key}") == 1, F.col("revenue"))
+    per_user = st.groupBy("user_id").agg(
+        F.min(
+            F.struct(
+                start.isNotNull().alias("k"), start.alias("t"), F.col("session_id").alias("s"),
+                *[F.col(c).alias(c) for c in flags],
+                F.col("revenue").alias("rev"), buy_rev.alias("buy_rev"),
+            )
+        ).alias("_f"),
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(c).alias(c) for c in flags],
+        F.sum("revenue").alias("rev"), F.count("revenue").alias("rev_n"),
+        F.sum(buy_rev).alias("buy_rev"), F.count(buy_rev).alias("buy_n"),
     )
-    typed = st.join(first, "session_id", "left").withColumn(
-        "visitor_type",
-        F.when(F.col("user_id").isNull(), F.lit("Unknown"))
-        .when(F.col("_first"), F.lit("New"))
-        .otherwise(F.lit("Returning")),
+
+    def part(label: str, n: Column, vals: list[Column], rev: Column, b_rev: Column, b_n: Column) -> Column:
+        return F.struct(
+            F.lit(label).alias("visitor_type"), n.alias("n"),
+            *[v.alias(c) for v, c in zip(vals, flags)],
+            rev.alias("rev"), b_rev.alias("buy_rev"), b_n.alias("buy_n"),
+        )
+
+    def minus_first(total: Column, count: Column, first: Column) -> Column:
+        """Sum over the later sessions: NULL when none of them has a value."""
+        later = count - F.when(first.isNotNull(), 1).otherwise(0)
+        return F.when(later > 0, total - F.coalesce(first, F.lit(0)))
+
+    def f(c: str) -> Column:
+        return F.col(f"_f.{c}")
+
+    first_buy_n = F.when(f("buy_rev").isNotNull(), 1).otherwise(0)
+    parts = F.when(
+        F.col("user_id").isNull(),
+        F.array(part("Unknown", F.col("n"), [F.col(c) for c in flags], F.col("rev"), F.col("buy_rev"), F.col("buy_n"))),
+    ).otherwise(
+        F.array(
+            part("New", F.lit(1).cast("bigint"), [f(c).cast("bigint") for c in flags], f("rev"), f("buy_rev"), first_buy_n.cast("bigint")),
+            part(
+                "Returning", F.col("n") - 1, [F.col(c) - f(c) for c in flags],
+                minus_first(F.col("rev"), F.col("rev_n"), f("rev")),
+                minus_first(F.col("buy_rev"), F.col("buy_n"), f("buy_rev")),
+                F.col("buy_n") - first_buy_n,
+            ),
+        )
     )
-    return kpis(typed, ["visitor_type"], spec)
+    long = per_user.select(F.inline(parts)).filter(F.col("n") > 0)
+    return long.groupBy("visitor_type").agg(
+        F.sum("n").alias("sessions"),
+        *[F.sum(c).cast("bigint").alias(name) for c, name in zip(flags, _VOLUME_NAMES)],
+        F.sum("rev").alias("_rev"),
+        F.sum("buy_rev").alias("_buy_rev"),
+        F.sum("buy_n").alias("_buy_n"),
+    ).select("visitor_type", *kpi_finish())
 
 
 def user_rollup(st: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

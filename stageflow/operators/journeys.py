@@ -104,8 +104,13 @@ def weekly_visitor_cohorts(st: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_visitors"),
         F.count_if(F.col("_buy") == 1).alias("converting_visitors"),
     )
-    sizes = cells.filter(F.col("week_offset") == 0).select("cohort_week", F.col("active_visitors").alias("cohort_visitors"))
-    out = cells.join(sizes, "cohort_week")
+    # Every cohort has its offset-0 cell, so a window over the (cohort, offset) rows gives
+    # the cohort size without joining the cells back to themselves (which would compute
+    # the session table twice).
+    cohort = Window.partitionBy("cohort_week")
+    out = cells.select(
+        "*", F.max(F.when(F.col("week_offset") == 0, F.col("active_visitors"))).over(cohort).alias("cohort_visitors")
+    )
     size = F.col("cohort_visitors")
     return out.select(
         "cohort_week",
