@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.operators.insights import kpi_summary
+from stageflow.operators.joins import broadcast_if_small, keys_held_by
 from stageflow.operators.quality import deduplicate_events as dedupe
 from stageflow.operators.sessions import SESSION_TABLE_COLUMNS, session_table
 from stageflow.plans.inputs import late_raw_events, raw_events, typed_events
@@ -77,9 +78,15 @@ def validate_and_quarantine_events(spark: SparkSession, data_dir: str) -> DataFr
 def stage_new_rows(spark: SparkSession, delivery_raw: DataFrame, target: str, staging: str) -> DataFrame:
     """Type a raw delivery and write to ``staging`` the rows whose raw texts the keyed
     event table at ``target`` does not hold yet (anti join on ``raw_digest``, one
-    equi-join column). Rows repeated inside the delivery are all kept."""
-    stored = read_table(spark, target).select("raw_digest").distinct()
-    replace_table(type_events_keyed(delivery_raw).join(stored, "raw_digest", "left_anti"), staging)
+    equi-join column). Rows repeated inside the delivery are all kept.
+
+    The stored digests are first cut to those occurring in the delivery with a semi join
+    that broadcasts the delivery's digests when they are measured small; the stored table
+    then streams through without a shuffle.
+    """
+    delivery = type_events_keyed(delivery_raw)
+    held = keys_held_by(read_table(spark, target).select("raw_digest"), delivery, "raw_digest")
+    replace_table(delivery.join(held, "raw_digest", "left_anti"), staging)
     return read_table(spark, staging)
 
 
@@ -95,9 +102,15 @@ def append_delivery(spark: SparkSession, delivery_raw: DataFrame, target: str, s
 
 
 def new_rows_of(delivery_raw: DataFrame, base_raw: DataFrame) -> DataFrame:
-    """Rows of a delivery that are not re-sends of rows of ``base_raw``."""
-    seen = raw_digest(base_raw).select("raw_digest").distinct()
-    return raw_digest(delivery_raw).join(seen, "raw_digest", "left_anti").drop("raw_digest")
+    """Rows of a delivery that are not re-sends of rows of ``base_raw``.
+
+    Only the base digests that occur in the delivery are kept (a semi join that
+    broadcasts the delivery's digests when they are measured small), so the base side
+    is not deduplicated or shuffled as a whole.
+    """
+    delivery = raw_digest(delivery_raw)
+    seen = keys_held_by(raw_digest(base_raw).select("raw_digest"), delivery, "raw_digest")
+    return delivery.join(seen, "raw_digest", "left_anti").drop("raw_digest")
 
 
 def _stored_keyed_events(spark: SparkSession, data_dir: str, base: str) -> str:
@@ -121,10 +134,11 @@ def merge_sessions(spark: SparkSession, events_target: str, sessions_source: str
     recomputed from all their stored events (a semi join on the session key); other
     sessions keep their stored rows; the result is written as a new table version.
     Merging the same delivery again adds no events, touches no session and rewrites the
-    same rows.
+    same rows. The touched session ids are broadcast when they are measured small, so
+    neither stored table is shuffled to find them.
     """
     added = append_delivery(spark, delivery_raw, events_target, staging)
-    touched = added.filter(F.col("session_id").isNotNull()).select("session_id").distinct()
+    touched = broadcast_if_small(added.filter(F.col("session_id").isNotNull()).select("session_id").distinct())
     events = read_table(spark, events_target).select(*TYPED_COLUMNS)
     recomputed = session_table(events.join(touched, "session_id", "left_semi"))
     kept = read_session_table(spark, sessions_source).join(touched, "session_id", "left_anti")

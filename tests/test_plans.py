@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from stageflow.operators import abandonment, funnel, revenue, sessions
-from stageflow.plans.inputs import typed_events
+from stageflow.operators.joins import broadcast_limit_bytes
+from stageflow.plans.inputs import late_raw_events, raw_events, typed_events
+from stageflow.plans.tables import new_rows_of
 
 
 def _plan(df) -> str:
@@ -45,3 +47,24 @@ def test_purchase_filter_and_pruning_reach_the_scan(ev):
 def test_funnel_by_segment_avoids_expand(ev):
     assert "Expand" not in _plan(funnel.funnel_by(ev, "device"))
     assert "Expand" not in _plan(funnel.daily_funnel(ev))
+
+
+def test_resend_check_streams_the_base_through_a_broadcast(spark, small_dir):
+    """A small delivery's digests are broadcast: the base rows are not shuffled."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(new_rows_of(late_raw_events(spark, small_dir), raw_events(spark, small_dir)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+@pytest.mark.parametrize("text, expected", [("10MB", 10 << 20), ("10485760b", 10485760), ("2g", 2 << 30),
+                                            ("-1", -1), ("1024", 1024)])
+def test_broadcast_threshold_is_read_in_bytes(spark, text, expected):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+    try:
+        assert broadcast_limit_bytes(spark.range(1)) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import norm_rows
@@ -39,7 +40,16 @@ def test_append_twice_adds_nothing(spark, odd_dir):
     assert norm_rows(read_table(spark, target).collect()) == once
 
 
-def test_merge_twice_changes_nothing_and_equals_rebuild(spark, odd_dir):
+@pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffle"])
+def broadcast_threshold(request, spark):
+    """Run a test with small key sets broadcast, and again with broadcasting off."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_merge_twice_changes_nothing_and_equals_rebuild(spark, odd_dir, broadcast_threshold):
     base = _fresh(spark, "merge")
     events = f"{base}/events"
     replace_table(type_events_keyed(raw_events(spark, odd_dir)), events)
