@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.llm import contamination, exact_duplicates, importance, language, licences, packing
+from stageflow.llm import contamination, exact_duplicates, importance, language, licences, near_duplicates, packing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each document when one of equal texts stays."""
     return exact_duplicates.duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
