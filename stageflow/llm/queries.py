@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.llm import contamination, exact_duplicates, importance, language, licences, near_duplicates, packing
+from stageflow.llm import contamination, exact_duplicates, importance, language, language_model, licences, near_duplicates, packing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a model learned from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return language_model.score_texts(_table(spark, data_dir, "documents").withColumn("held_out", held_out), "held_out")
