@@ -7,66 +7,90 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.llm.hashing import WORDS_AND_SIGNS, mix, ngram_hashes, word_hashes
 from stageflow.llm.storage import stored
 
-BUCKETS = 1 << 16
+#: Buckets for single words and signs, and as many for pairs of them.
+BUCKETS = 1 << 20
+#: Standard errors that a ratio must stand out by, for words and for pairs.
+DOUBT = (2.5, 6.0)
 _AGAIN = np.uint64(0xA5A5A5A5)
 _TEXTS = 512
+_SEGMENTS = 64
+
+
+def _mark_repeats(words: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Words that only repeat the one before become marks shared by all words: one mark for
+    the first repeat, one for the next two, then for the next four, and so on."""
+    again = np.append(False, (words[1:] == words[:-1]) & (which[1:] == which[:-1]))[:len(words)]
+    place = np.arange(len(words))
+    run = place - np.maximum.accumulate(np.where(again, 0, place))
+    return np.where(again, _AGAIN + np.log2(np.maximum(run, 1)).astype(np.uint64), words)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For some texts at a time, the buckets of all their words, signs and pairs of them,
-    and the index of each one's text. A word that only repeats the one before counts as a
-    common mark of repetition."""
-    done = 0
+    """For some texts at a time, the distinct buckets of the words, signs and pairs of them in
+    each text, and the index of each one's text."""
     for k in range(0, len(texts), _TEXTS):
         words, bounds = word_hashes(texts.slice(k, _TEXTS), WORDS_AND_SIGNS)
         which = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        again = np.flatnonzero((words[1:] == words[:-1]) & (which[1:] == which[:-1])) + 1
-        words[again] = _AGAIN
+        words = _mark_repeats(words, which)
         inside = which[1:] == which[:-1]
         pairs = ngram_hashes(words, 2)[inside]
-        buckets = np.append(mix(words), pairs) % np.uint64(BUCKETS)
-        yield buckets.astype(np.int64), np.append(which, which[1:][inside]) + done
-        done += len(bounds) - 1
+        bucket = np.append(mix(words) % np.uint64(BUCKETS), pairs % np.uint64(BUCKETS) + np.uint64(BUCKETS)).astype(np.int64)
+        once = np.unique(np.append(which, which[1:][inside]) * 2 * BUCKETS + bucket)
+        yield once % (2 * BUCKETS), once // (2 * BUCKETS) + k
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    """How many documents, and how many targets, of a partition have each bucket, in segments."""
+    counts, texts = np.zeros((2, 2 * BUCKETS), np.int32), np.zeros(2, np.int64)
     for batch in batches:
         good = batch.column("good").to_numpy(zero_copy_only=False)
+        texts += len(good), good.sum()
         for buckets, which in _features(batch.column("text")):
-            once = np.unique(which * BUCKETS + buckets)
-            buckets, which = once % BUCKETS, once // BUCKETS
-            raw += np.bincount(buckets, minlength=BUCKETS)
-            target += np.bincount(buckets[good[which]], minlength=BUCKETS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(raw), pa.array(target)], ["bucket", "raw", "target"])
+            for row, some in zip(counts, (buckets, buckets[good[which]])):
+                row += np.bincount(some, minlength=len(row)).astype(np.int32)
+    parts = counts.reshape(2, _SEGMENTS, -1).transpose(1, 0, 2)
+    for k, part in enumerate(parts):
+        yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.tobytes()]), *[pa.array([n if k == 0 else 0]) for n in texts]], ["segment", "counts", "texts", "targets"])
+
+
+def _add_segments(group: pa.Table) -> pa.Table:
+    total = np.zeros(4 * BUCKETS // _SEGMENTS, np.int64)
+    for counts in group.column("counts"):
+        total += np.frombuffer(counts.as_buffer(), np.int32)
+    return pa.table({"segment": group.column("segment").slice(0, 1), "counts": pa.array([total.tobytes()]),
+                     **{c: pa.array([pa.compute.sum(group.column(c)).as_py()]) for c in ("texts", "targets")}})
 
 
-def learn_log_ratios(docs: DataFrame, targets: DataFrame, max_targets: int = 20_000, errors: float = 3.0) -> np.ndarray:
+def learn_log_ratios(docs: DataFrame, targets: DataFrame, max_targets: int = 20_000) -> np.ndarray:
     """The log ratio of target to raw probability for each n-gram bucket.
 
     The raw model counts all of ``docs``. The target model counts those whose ``doc_id`` is
     in ``targets``, of which a fixed pseudo-random ``max_targets`` are used, so that the ids
     fit a broadcast. A document counts once for each bucket, however often it repeats the
-    n-gram. Each ratio is the one closest to 1 within ``errors`` standard errors, so n-grams
-    too rare to tell weigh nothing. Only the ``BUCKETS`` sums reach the driver."""
+    n-gram. Each ratio is the one closest to 1 that the target count allows within ``DOUBT``
+    standard errors, so n-grams too rare to tell weigh nothing. Only the sums for each bucket
+    reach the driver."""
     ids = (targets.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_id")).distinct()
            .orderBy(F.xxhash64("_id"), "_id").limit(max_targets).withColumn("good", F.lit(True)))
     rows = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string").alias("text")).join(F.broadcast(ids), "_id", "left")
-    sums = (rows.select("text", F.coalesce("good", F.lit(False)).alias("good")).mapInArrow(_count_buckets, "bucket long, raw long, target long")
-            .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[sums["bucket"]], target[sums["bucket"]] = sums["raw"], sums["target"]
-    if not target.sum():
-        return np.zeros(BUCKETS)
-    expected = raw * target.sum() / raw.sum()
-    doubt = errors * np.sqrt(expected)
-    return np.log((np.clip(expected, target - doubt, target + doubt) + 1) / (expected + 1))
+    shape = "segment long, counts binary, texts long, targets long"
+    sums = (rows.select("text", F.coalesce("good", F.lit(False)).alias("good")).mapInArrow(_count_buckets, shape)
+            .groupBy("segment").applyInArrow(_add_segments, shape).orderBy("segment").collect())
+    texts, good = sum(r["texts"] for r in sums), sum(r["targets"] for r in sums)
+    if not good:
+        return np.zeros(2 * BUCKETS, np.float32)
+    raw, target = np.concatenate([np.frombuffer(r["counts"], np.int64).reshape(2, -1) for r in sums], axis=1)
+    expected = raw * (good / texts)
+    doubt = np.repeat(DOUBT, BUCKETS)
+    middle, width = target + doubt**2 / 2, doubt * np.sqrt(target + doubt**2 / 4)
+    return np.log((np.clip(expected, middle - width, middle + width) + 1) / (expected + 1)).astype(np.float32)
 
 
 def log_weight(docs: DataFrame, ratios: np.ndarray, text: Column) -> Column:
@@ -116,13 +140,15 @@ def kth_largest(values: DataFrame, k: int, few: int = 10_000) -> float:
     return sorted((r[0] for r in values.where(value.between(low, high)).collect()), reverse=True)[k - 1]
 
 
-def resample(docs: DataFrame, targets: DataFrame, evidence: float = 20.0, size: int | None = None, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, targets: DataFrame, evidence: float = 1.65, size: int | None = None, sharpness: float = 20.0, seed: int = 0) -> DataFrame:
     """Draw the documents that read like ``targets`` (``doc_id``), without replacement.
 
-    A document's log importance weight plus Gumbel noise is its key, and the ``size``
-    largest keys are drawn, which samples in proportion to the weights. By default ``size``
-    is the number of documents that the raw model does not explain ``evidence`` times better
-    than the target model: text that differs from the targets goes and the rest stays.
+    A document's log importance weight times ``sharpness`` plus Gumbel noise is its key, and
+    the ``size`` largest keys are drawn, which samples in proportion to that power of the
+    weights. With 1 it is plain importance resampling; larger values leave less to chance. By
+    default ``size`` is the number of documents that the raw model does not explain
+    ``evidence`` times better than the target model: text that differs from the targets goes
+    and the rest stays.
 
     Returns the drawn rows with their columns, plus ``log_weight`` and ``sample_key`` (with
     underscores added where ``docs`` has such names). Rows that share id and text have equal
@@ -132,7 +158,7 @@ def resample(docs: DataFrame, targets: DataFrame, evidence: float = 20.0, size:
     text = F.col("text").cast("string")
     ratios = learn_log_ratios(docs, targets)
     noise = gumbel_noise(seed, F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64(text))
-    scored = docs.withColumn(weight, log_weight(docs, ratios, text)).withColumn(key, F.col(weight) + noise)
+    scored = docs.withColumn(weight, log_weight(docs, ratios, text)).withColumn(key, F.col(weight) * sharpness + noise)
     keys = stored(scored.select(weight, key), "sample-keys")
     if size is None:
         size = keys.where(F.col(weight) >= -math.log(evidence)).count()
