@@ -30,6 +30,9 @@ _TEXTS = 512
 _WORDS = 16
 #: A shingle is common when this share of all documents has it.
 COMMON = 0.0005
+#: Prefixes are longer than needed by a shingle for this many in the set, and similar sets
+#: then share as many more. That keeps out sets that have a few shingles in common by chance.
+_MORE = 20
 _HELD = 1 << 20
 _MEMBERS = 1 << 16
 _FILTER_WORDS = 1 << 20
@@ -127,7 +130,7 @@ def _prefixes(words: int, percent: int, blocks: int, common: tuple[np.ndarray, n
                     s, n = sets[i], sizes[i]
                     if not n:
                         continue
-                    length = int(n - -(-percent * n // 100) + 1)
+                    length = int(n - -(-percent * n // 100) + 1 + n // _MORE)
                     place = np.minimum(np.searchsorted(values, s), max(len(values) - 1, 0))
                     shared = values[place] == s if len(values) else np.zeros(n, bool)
                     if shared.any():
@@ -220,7 +223,7 @@ def _may_link(percent: int) -> Column:
 def _stars(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Each set with the most typical of the sets it shares a prefix shingle with: the one
     with the largest part of its prefix shared."""
-    prefix = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    prefix = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 + F.floor(F.col("n_shingles") / _MORE)
     typical = nodes.select("node", (F.col("held") / prefix).alias("share"))
     best = F.max(F.struct("share", "node")).alias("best")
     centre = stored(shared.join(typical, "node").groupBy("key").agg(best), "centres")
@@ -261,7 +264,11 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75, words: int = 5) -
     shared = stored(packed.groupBy("block", "part").applyInArrow(_meet, "key long, node long"), "shared-shingles")
 
     held = shared.groupBy("node").agg(F.count("key").alias("held"))
-    nodes = stored(rows.select("node", "n_shingles", *_BITS).join(held, "node").dropDuplicates(["node"]), "meeting-sets")
+    sizes = rows.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
+    least = F.floor(F.ceil(F.col("n_shingles") * percent / 100) / _MORE) + 1
+    close = stored(held.join(sizes, "node").where(F.col("held") >= least).select("node", "held"), "meeting-sets")
+    nodes = stored(rows.select("node", "n_shingles", *_BITS).join(close, "node").dropDuplicates(["node"]), "meeting-bitmaps")
+    shared = stored(shared.join(close.select("node"), "node"), "close-shingles")
     sets = _wanted_sets(texts, nodes.select("node"), words)
     links = _links(_stars(shared, nodes, percent), sets, percent)
     more = _links(_tiles(shared, nodes, connected_components(links), percent), sets, percent)
