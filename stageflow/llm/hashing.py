@@ -67,6 +67,7 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, classes: np.ndarray = PLAIN_W
     data, at = text_bytes(texts)
     data = LOWER_CASE[data]
     kind = classes[data]
+    data = np.where(kind, data, np.uint8(0x20))
     first = kind != 0
     if len(data):
         same = kind[1:] == kind[:-1]

@@ -140,7 +140,8 @@ def kth_largest(values: DataFrame, k: int, few: int = 10_000) -> float:
     return sorted((r[0] for r in values.where(value.between(low, high)).collect()), reverse=True)[k - 1]
 
 
-def resample(docs: DataFrame, targets: DataFrame, evidence: float = 1.65, size: int | None = None, sharpness: float = 20.0, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, targets: DataFrame, columns: list[str] | None = None, evidence: float = 1.65,
+             size: int | None = None, sharpness: float = 20.0, seed: int = 0) -> DataFrame:
     """Draw the documents that read like ``targets`` (``doc_id``), without replacement.
 
     A document's log importance weight times ``sharpness`` plus Gumbel noise is its key, and
@@ -150,7 +151,7 @@ def resample(docs: DataFrame, targets: DataFrame, evidence: float = 1.65, size:
     ``evidence`` times better than the target model: text that differs from the targets goes
     and the rest stays.
 
-    Returns the drawn rows with their columns, plus ``log_weight`` and ``sample_key`` (with
+    Returns the drawn rows with their ``columns`` (all by default), plus ``log_weight`` and ``sample_key`` (with
     underscores added where ``docs`` has such names). Rows that share id and text have equal
     keys; all rows at the last key stay. A NULL or empty text has weight 1. Without targets
     every document has weight 1; no rows give no rows."""
@@ -158,13 +159,13 @@ def resample(docs: DataFrame, targets: DataFrame, evidence: float = 1.65, size:
     text = F.col("text").cast("string")
     ratios = learn_log_ratios(docs, targets)
     noise = gumbel_noise(seed, F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64(text))
-    scored = docs.withColumn(weight, log_weight(docs, ratios, text)).withColumn(key, F.col(weight) * sharpness + noise)
-    keys = stored(scored.select(weight, key), "sample-keys")
+    weighed = docs.withColumn(weight, log_weight(docs, ratios, text)).withColumn(key, F.col(weight) * sharpness + noise)
+    scored = stored(weighed.select(*(docs.columns if columns is None else columns), weight, key), "weighed-documents")
     if size is None:
-        size = keys.where(F.col(weight) >= -math.log(evidence)).count()
+        size = scored.where(F.col(weight) >= -math.log(evidence)).count()
     if size <= 0:
         return scored.where(F.lit(False))
-    return scored.where(F.col(key) >= kth_largest(keys.select(key), size))
+    return scored.where(F.col(key) >= kth_largest(scored.select(key), size))
 
 
 def _free(docs: DataFrame, name: str) -> str:

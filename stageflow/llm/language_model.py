@@ -262,7 +262,7 @@ def _walk_texts(shift: np.uint64, shared):
                 total = np.bincount(which, weight, n) + np.bincount(which[often], np.where(due[often], chances.own(count), 0), n)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, group)), pa.array(np.arange(n)), batch.column("doc_id").slice(k, n), batch.column("held_out").slice(k, n), pa.array(np.diff(bounds)),
-                     pa.array(np.bincount(which[often], minlength=n)), pa.array(np.bincount(which[often], chances.base(count), n)), pa.array(total),
+                     pa.array(np.bincount(which[often], minlength=n)), pa.array(np.bincount(which[often], chances.base(count), n).astype(np.float64)), pa.array(total.astype(np.float64)),
                      pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], _WALKED)
                 rare, owner = tokens[~often], which[~often]
                 order = np.argsort(rare)

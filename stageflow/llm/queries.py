@@ -15,8 +15,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for reading like those labelled as good and not toxic, with their weights."""
     good = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
-    drawn = importance.resample(_table(spark, data_dir, "documents"), good)
-    return drawn.select("doc_id", "lang", "source", "log_weight", "sample_key")
+    return importance.resample(_table(spark, data_dir, "documents"), good, ["doc_id", "lang", "source"])
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
