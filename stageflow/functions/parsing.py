@@ -11,16 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS' with a space or 'T' separator and an optional 1-7 digit fraction.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,7})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,7})?\z"
 
 # Optional minus sign, digits, optional point followed by digits.
-REVENUE_PATTERN = r"^(-?)(\d+)(?:\.(\d+))?$"
+REVENUE_PATTERN = r"^(-?)(\d+)(?:\.(\d+))?\z"
 
 # Integer digits (after leading zeros) that can still fit decimal(10,2) after rounding.
 _MAX_REVENUE_INT_DIGITS = 9
 
 # Amounts that are already exact decimal(10,2) values: cast directly, no rounding needed.
-_PLAIN_REVENUE_PATTERN = r"^-?\d{1,8}(\.\d{1,2})?$"
+_PLAIN_REVENUE_PATTERN = r"^-?\d{1,8}(\.\d{1,2})?\z"
 
 
 def parse_event_time(text: Column) -> Column:

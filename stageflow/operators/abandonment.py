@@ -57,11 +57,18 @@ def _bucket_conditions(prefix: str, spec: FunnelSpec) -> list[Column]:
     return conds
 
 
+def _bucket_labels(spec: FunnelSpec) -> tuple[str, ...]:
+    if spec.stages == DEFAULT_SPEC.stages:
+        return BUCKET_LABELS
+    steps = zip(spec.stages, spec.stages[1:])
+    return (*(f"Reached {a.event}, left before {b.event}" for a, b in steps), f"Completed {spec.last.event}")
+
+
 def abandonment_breakdown(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Slices per abandonment bucket and each bucket's share of the bucket total.
 
     Buckets can overlap (a slice can skip stages) and some slices fall in none, so the
-    share is of the sum of the four buckets. One aggregate, then an unpivot.
+    share is of the sum of all buckets. One aggregate, then an unpivot.
     """
     flags = session_slice_flags(ev, spec)
     conds = _bucket_conditions("did_", spec)
@@ -69,7 +76,7 @@ def abandonment_breakdown(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Dat
     rows = F.array(
         *[
             F.struct(F.lit(label).alias("abandonment_type"), F.col(f"_b{i}").alias("sessions"))
-            for i, label in enumerate(BUCKET_LABELS)
+            for i, label in enumerate(_bucket_labels(spec))
         ]
     )
     out = counts.select(F.inline(rows))
@@ -81,13 +88,14 @@ def abandonment_breakdown(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Dat
 
 def _abandonment_measures(prefix: str, spec: FunnelSpec) -> list[Column]:
     keys = [s.key for s in spec.stages]
-    cart, checkout, purchase = keys[1], keys[2], keys[3]
+    cart, after_cart = keys[-2:] if len(keys) < 3 else keys[1:3]
+    checkout, purchase = keys[-2:]
 
     def f(k: str) -> Column:
         return F.col(f"{prefix}{k}") == 1
 
     return [
-        F.count_if(f(cart) & ~f(checkout)).alias("cart_abandonment"),
+        F.count_if(f(cart) & ~f(after_cart)).alias("cart_abandonment"),
         F.count_if(f(checkout) & ~f(purchase)).alias("checkout_abandonment"),
         F.count_if(f(purchase)).alias("completed_purchase"),
         F.count_if(f(cart)).alias("_carts"),

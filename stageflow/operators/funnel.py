@@ -208,13 +208,13 @@ def time_to_convert_summary(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> D
     hist = d.groupBy("outcome", "dur").agg(F.count(F.lit(1)).alias("_w"))
     stats = hist.groupBy("outcome").agg(
         F.sum("_w").alias("session_count"),
-        F.sum(F.when(F.col("dur").isNotNull(), F.col("dur") * F.col("_w"))).alias("_sum"),
+        F.sum(F.round(F.col("dur") * 60).cast("bigint") * F.col("_w")).alias("_seconds"),
         F.sum(F.when(F.col("dur").isNotNull(), F.col("_w"))).alias("_n"),
         F.min("dur").alias("_min"),
         F.max("dur").alias("_max"),
     )
     medians = _exact_median(hist.filter(F.col("dur").isNotNull()), "outcome", "dur", "_w")
-    mean = round_ratio((F.col("_sum") * 10**6).cast("decimal(38,0)"), F.col("_n") * 10**6, 2)
+    mean = round_ratio(F.col("_seconds"), F.col("_n") * 60, 2)
     return stats.join(medians, "outcome", "left").select(
         "outcome",
         F.col("session_count").cast("bigint"),

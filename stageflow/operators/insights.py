@@ -25,7 +25,13 @@ KPI_COLUMNS = (
     "avg_order_value",
 )
 
-_VOLUME_NAMES = ("browses", "carts", "checkouts", "purchases")
+_VOLUME_NAMES = {"browse": "browses", "cart": "carts", "checkout": "checkouts", "purchase": "purchases"}
+
+
+def volume_names(spec: FunnelSpec = DEFAULT_SPEC) -> list[str]:
+    """The session-count column of each stage; stages outside the shop funnel have
+    ``<key>_sessions``."""
+    return [_VOLUME_NAMES.get(s.key, f"{s.key}_sessions") for s in spec.stages]
 
 
 def kpi_aggregates(spec: FunnelSpec = DEFAULT_SPEC) -> list[Column]:
@@ -33,19 +39,20 @@ def kpi_aggregates(spec: FunnelSpec = DEFAULT_SPEC) -> list[Column]:
     last = F.col(f"reached_{spec.last.key}") == 1
     return [
         F.count(F.lit(1)).alias("sessions"),
-        *[F.sum(f"reached_{s.key}").cast("bigint").alias(n) for s, n in zip(spec.stages, _VOLUME_NAMES)],
+        *[F.sum(f"reached_{s.key}").cast("bigint").alias(n) for s, n in zip(spec.stages, volume_names(spec))],
         F.sum("revenue").alias("_rev"),
         F.sum(F.when(last, F.col("revenue"))).alias("_buy_rev"),
         F.count(F.when(last, F.col("revenue"))).alias("_buy_n"),
     ]
 
 
-def kpi_finish() -> list[Column]:
-    """The eight KPI columns from :func:`kpi_aggregates` output."""
+def kpi_finish(spec: FunnelSpec = DEFAULT_SPEC) -> list[Column]:
+    """The KPI columns from :func:`kpi_aggregates` output: one count for each stage, and the
+    share of sessions that reach the last one."""
     return [
         "sessions",
-        *_VOLUME_NAMES,
-        pct(F.col("purchases"), F.col("sessions")).alias("conversion_pct"),
+        *volume_names(spec),
+        pct(F.col(volume_names(spec)[-1]), F.col("sessions")).alias("conversion_pct"),
         F.col("_rev").cast("decimal(20,2)").alias("total_revenue"),
         money_mean(F.col("_buy_rev"), F.col("_buy_n")).alias("avg_order_value"),
     ]
@@ -54,7 +61,7 @@ def kpi_finish() -> list[Column]:
 def kpis(st: DataFrame, by: list[str] | None = None, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """KPI columns over all sessions, or per value of the ``by`` columns."""
     grouped = st.groupBy(*by) if by else st.groupBy()
-    return grouped.agg(*kpi_aggregates(spec)).select(*(by or []), *kpi_finish())
+    return grouped.agg(*kpi_aggregates(spec)).select(*(by or []), *kpi_finish(spec))
 
 
 def kpi_summary(st: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -200,7 +207,7 @@ def segment_cube(st: DataFrame, segments: tuple[str, ...] | None = None, spec: F
     separating rolled-up columns (bit set) from real NULL values."""
     segments = segments or spec.segments
     agg = st.cube(*segments).agg(F.grouping_id().cast("int").alias("grouping_id"), *kpi_aggregates(spec))
-    return agg.select(*segments, "grouping_id", *kpi_finish())
+    return agg.select(*segments, "grouping_id", *kpi_finish(spec))
 
 
 def new_vs_returning(st: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -263,11 +270,11 @@ def new_vs_returning(st: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFram
     long = per_user.select(F.inline(parts)).filter(F.col("n") > 0)
     return long.groupBy("visitor_type").agg(
         F.sum("n").alias("sessions"),
-        *[F.sum(c).cast("bigint").alias(name) for c, name in zip(flags, _VOLUME_NAMES)],
+        *[F.sum(c).cast("bigint").alias(name) for c, name in zip(flags, volume_names(spec))],
         F.sum("rev").alias("_rev"),
         F.sum("buy_rev").alias("_buy_rev"),
         F.sum("buy_n").alias("_buy_n"),
-    ).select("visitor_type", *kpi_finish())
+    ).select("visitor_type", *kpi_finish(spec))
 
 
 def user_rollup(st: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

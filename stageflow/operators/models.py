@@ -123,7 +123,8 @@ def checkout_features(st: DataFrame, ev: DataFrame, spec: FunnelSpec = DEFAULT_S
     """Per checkout session, what its events show up to and including the first checkout:
     events and stage events before it, minutes from start to it, and the checkout amount.
 
-    The first checkout time is aggregated per session and joined back to the session's
+    Events at the instant of the checkout may follow it, so only the checkout itself counts
+    there; a purchase without a time never counts. The first checkout time is aggregated per session and joined back to the session's
     events on the session key (adaptive execution splits a skewed session's partition).
     """
     checkout = spec.stages[-2]
@@ -131,7 +132,9 @@ def checkout_features(st: DataFrame, ev: DataFrame, spec: FunnelSpec = DEFAULT_S
     first = ev.filter(F.col(spec.session).isNotNull()).groupBy(spec.session).agg(
         F.min(F.when(is_stage(spec, checkout), t)).alias("_first_checkout")
     ).filter(F.col("_first_checkout").isNotNull())
-    upto = ev.join(first, spec.session).filter(t.isNull() | (t <= F.col("_first_checkout")))
+    is_first = is_stage(spec, checkout) & (t == F.col("_first_checkout"))
+    timeless = t.isNull() & ~F.coalesce(is_stage(spec, spec.last), F.lit(False))
+    upto = ev.join(first, spec.session).filter((t < F.col("_first_checkout")) | is_first | timeless)
     per_session = upto.groupBy(spec.session).agg(
         F.count(F.lit(1)).alias("events_to_checkout"),
         F.count_if(is_stage(spec, spec.stages[1])).alias("carts_to_checkout"),

@@ -10,14 +10,11 @@ SELECT user_id, session_id, event_name, CAST(count(*) AS BIGINT) AS cnt
 FROM typed_events GROUP BY user_id, session_id, event_name HAVING count(*) > 1
 """)
 
-NULL_PROFILE_SQL = over_typed_events("""
-SELECT CAST(sum(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_user,
-       CAST(sum(CASE WHEN session_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_session,
-       CAST(sum(CASE WHEN event_time IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_time,
-       CAST(sum(CASE WHEN event_name IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_event,
-       CAST(sum(CASE WHEN revenue IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_revenue
-FROM typed_events
-""")
+_AUDITED = {"null_user": "user_id", "null_session": "session_id", "null_time": "event_time", "null_event": "event_name", "null_revenue": "revenue"}
+
+NULL_PROFILE_SQL = over_typed_events(
+    "SELECT " + ", ".join(f"count(*) - count({column}) AS {name}" for name, column in _AUDITED.items()) + " FROM typed_events"
+)
 
 EVENT_DISTRIBUTION_SQL = over_typed_events("""
 SELECT event_name, CAST(count(*) AS BIGINT) AS event_count

@@ -113,11 +113,11 @@ def _replicate_gap(pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
 
 
 def bootstrap_gap_interval(st: DataFrame, segment: str = "device", replicates: int = 1000, level: float = 0.95,
-                           seed: int = 7, min_sessions: int = 100, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+                           seed: int = 7, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Bootstrap confidence interval of the gap, in points, between the best and worst
-    converting value of ``segment`` among values with at least ``min_sessions`` sessions
-    (NULL values left out; ties go to the first name). The floor keeps rare spelling
-    variants of a value, whose rates rest on a handful of sessions, from deciding the gap.
+    converting value of ``segment`` (NULL values left out; ties go to the first name).
+    Every value competes, however few sessions it has; the interval shows how little a gap
+    between small ones tells.
 
     Sessions are resampled with Poisson(1) weights (the Poisson bootstrap). The weights
     only enter through per-segment totals, so a replicate needs the segment counts, not
@@ -126,7 +126,7 @@ def bootstrap_gap_interval(st: DataFrame, segment: str = "device", replicates: i
     """
     counts = (
         segment_counts(st, (segment,), spec)
-        .filter(F.col("segment").isNotNull() & (F.col("sessions") >= min_sessions))
+        .filter(F.col("segment").isNotNull())
         .select("segment", "sessions", "purchases")
     )
     grid = counts.select("*", F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("replicate"))

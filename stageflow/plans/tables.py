@@ -14,6 +14,7 @@ from stageflow.operators.quality import deduplicate_events as dedupe
 from stageflow.operators.sessions import SESSION_TABLE_COLUMNS, session_table
 from stageflow.plans.inputs import late_raw_events, raw_events, typed_events
 from stageflow.sources.events import TYPED_COLUMNS, raw_digest, split_valid_events, type_events, type_events_keyed
+from stageflow.sources.raw import RAW_SCHEMA
 from stageflow.sources.sinks import (
     export_csv,
     read_csv_export,
@@ -34,7 +35,9 @@ def store_session_table(ev: DataFrame, target: str, furthest: str = "alphabetica
 
 
 def read_session_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, target).select(*SESSION_TABLE_COLUMNS)
+    """The stored session table; its types are given, as a table without rows or dates has none."""
+    no_events = type_events(spark.createDataFrame([], RAW_SCHEMA))
+    return read_table(spark, target, session_table(no_events).schema).select(*SESSION_TABLE_COLUMNS)
 
 
 def ingest_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,15 +133,15 @@ def merge_sessions(spark: SparkSession, events_target: str, sessions_source: str
                    sessions_target: str, staging: str) -> None:
     """Upsert a stored session table with a raw delivery.
 
-    New rows are appended to the keyed event table first. Sessions the new rows touch are
-    recomputed from all their stored events (a semi join on the session key); other
-    sessions keep their stored rows; the result is written as a new table version.
-    Merging the same delivery again adds no events, touches no session and rewrites the
-    same rows. The touched session ids are broadcast when they are measured small, so
+    New rows are appended to the keyed event table first. Every session that the delivery
+    names is recomputed from all its stored events (a semi join on the session key); other
+    sessions keep their stored rows; the result is written as a new table version. A run
+    that stopped after the append is mended by running it again: the events are held
+    already, and their sessions are still recomputed. The touched session ids are broadcast when they are measured small, so
     neither stored table is shuffled to find them.
     """
-    added = append_delivery(spark, delivery_raw, events_target, staging)
-    touched = broadcast_if_small(added.filter(F.col("session_id").isNotNull()).select("session_id").distinct())
+    append_delivery(spark, delivery_raw, events_target, staging)
+    touched = broadcast_if_small(delivery_raw.filter(F.col("session_id").isNotNull()).select("session_id").distinct())
     events = read_table(spark, events_target).select(*TYPED_COLUMNS)
     recomputed = session_table(events.join(touched, "session_id", "left_semi"))
     kept = read_session_table(spark, sessions_source).join(touched, "session_id", "left_anti")

@@ -23,8 +23,8 @@ MERGE_LATE_SESSIONS_SQL = (
 LATE_DELIVERY_IMPACT_SQL = f"""WITH {_COMBINED_RAW},
 {typed_events_cte('funnel_raw').replace('typed_events AS', 'typed_before AS', 1)},
 {typed_events_cte('combined_raw').replace('typed_events AS', 'typed_after AS', 1)},
-{session_table_cte('typed_before', 'sessions_before').replace('session_first', 'first_b').replace('session_stages', 'stages_b')},
-{session_table_cte('typed_after', 'sessions_after').replace('session_first', 'first_a').replace('session_stages', 'stages_a')}
+{session_table_cte('typed_before', 'sessions_before')},
+{session_table_cte('typed_after', 'sessions_after')}
 SELECT 'before' AS version, {kpi_select_sql('sessions_before')} FROM sessions_before
 UNION ALL
 SELECT 'after' AS version, {kpi_select_sql('sessions_after')} FROM sessions_after

@@ -9,7 +9,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -74,14 +75,19 @@ CSV_OPTIONS = {
 }
 
 
+def _map_texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if f.dataType == StringType() else F.col(f"`{f.name}`") for f in df.schema])
+
+
 def export_csv(df: DataFrame, target: str) -> None:
     """Write ``df`` as a CSV folder with one header line, replacing an earlier export.
 
     Quotes and embedded line breaks are escaped, outer blanks are kept, NULL is written as
     ``\\N`` and the empty string as ``""``, so the two stay apart, and timestamps keep
-    microseconds.
+    microseconds. Text that starts with a backslash gets another one before it, so that the
+    text ``\\N`` is no NULL.
     """
-    writer = df.write.mode("overwrite")
+    writer = _map_texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)).write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(target)
@@ -92,4 +98,5 @@ def read_csv_export(spark: SparkSession, target: str, schema: StructType) -> Dat
     reader = spark.read.schema(schema)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.option("mode", "FAILFAST").csv(target)
+    table = reader.option("mode", "FAILFAST").csv(target)
+    return _map_texts(table, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c))

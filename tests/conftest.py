@@ -1,17 +1,13 @@
-"""Shared fixtures: a local Spark session, the test-data folders and a DuckDB helper."""
+"""Shared fixtures: a local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("funnel_raw", "funnel_raw_late", "funnel_stages", "campaign_spend")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -43,20 +39,3 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return f"{data_root}/odd"
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def norm_rows(rows) -> list[tuple]:
-    def norm(v):
-        if isinstance(v, float):
-            return None if math.isnan(v) else round(v, 9)
-        return v
-
-    out = [tuple(norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import norm_rows
+from table_checks import norm_rows
 from stageflow.operators import abandonment, funnel, insights, sessions
 from stageflow.plans.inputs import typed_events
 

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import norm_rows
+from table_checks import norm_rows
 from stageflow.operators.sessions import session_table
 from stageflow.plans import tables
 from stageflow.plans.inputs import late_raw_events, raw_events

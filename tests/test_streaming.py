@@ -10,7 +10,7 @@ import uuid
 
 import pytest
 
-from conftest import norm_rows
+from table_checks import norm_rows
 from stageflow.operators import funnel, sessions, users
 from stageflow.sources.events import type_events
 from stageflow.sources.raw import RAW_SCHEMA
