@@ -1,11 +1,12 @@
 """Log-probabilities of texts under a word n-gram model with backoff.
 
-The n-grams that matter are the states of a weighted automaton. After each word it is in the
-state of the longest stored n-gram that ends there; a word without an arc from a state follows
-failure arcs, each with its backoff weight, to shorter ones. Arc weights are log10
-probabilities with absolute discounting. States and arcs fit a broadcast because only
-n-grams with a fixed share of all tokens are stored; the counts of single words grow with the
-corpus and never leave the executors.
+After each word the next one has the share of its n-gram among those that begin with the same
+words, less a fixed discount; what the discounts leave goes to the context one word shorter,
+down to single words. Every n-gram of the training texts counts, however rare.
+
+Counts never leave the executors. Texts are taken in chunks. A chunk sends its distinct
+n-grams, by the range of the hash of their context, to where they are counted over all chunks,
+and gets the sums back in the order it sent them.
 """
 
 from __future__ import annotations
@@ -16,29 +17,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.llm.hashing import ngram_hashes, word_hashes
-from stageflow.llm.storage import stored
 
 DISCOUNT = 0.75
-#: An n-gram of several words is stored when it makes up this share of the training tokens.
-SHARE = 2e-6
 ORDER = 3
 _END = np.uint64(0xE0D)
-_TEXTS = 512
+_CHUNK_BYTES = 6 << 20
 _HELD = 1 << 21
-_WORDS_A_BLOCK = 1 << 20
+_BLOCK_BYTES = 8 << 20
+#: Bits that tell n-grams of one context apart.
+_LAST = np.uint64((1 << 40) - 1)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words with an end after each text, and where each text begins (one
+    more at the end)."""
+    words, bounds = word_hashes(texts)
+    return np.insert(words, bounds[1:], _END), bounds + np.arange(len(bounds))
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For some texts at a time: the first one's index, the hashes of all their words with an
-    end after each text, and where each text begins (one more at the end)."""
-    for k in range(0, len(texts), _TEXTS):
-        words, bounds = word_hashes(texts.slice(k, _TEXTS))
-        yield k, np.insert(words, bounds[1:], _END), bounds + np.arange(len(bounds))
+def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``_CHUNK_BYTES`` of text."""
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(sizes)]):
+        if b > a:
+            yield batch.slice(a, b - a)
 
 
 def _inside(bounds: np.ndarray, n: int) -> np.ndarray:
@@ -52,179 +61,122 @@ def _add(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return unique, np.bincount(place, counts, len(unique)).astype(np.int64)
 
 
-def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each of ``wanted`` in sorted ``values``, or -1."""
-    if not len(values):
-        return np.full(len(wanted), -1)
-    place = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-    return np.where(values[place] == wanted, place, -1)
-
-
-def _packed(block: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """A row for each value of sorted ``block`` with its part of every column as bytes."""
-    at = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else np.zeros(0, np.int64)
-    ends = np.append(at[1:], len(block))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(block[at].astype(np.int64)), *[pa.array([c[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()) for c in columns]], ["block", *names])
+def _pressed(*columns: np.ndarray) -> bytes:
+    """Arrays of any lengths as compressed bytes, those of equal weight together."""
+    planes = b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns)
+    return np.array([len(c) for c in columns], np.int64).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+def _unpressed(body: bytes, *kinds: type) -> list[np.ndarray]:
+    lengths, widths = np.frombuffer(body, np.int64, len(kinds)), [np.dtype(k).itemsize for k in kinds]
+    planes = np.frombuffer(pa.decompress(body[8 * len(kinds):], int(lengths @ widths), "zstd", asbytes=True), np.uint8)
+    parts = np.split(planes, np.cumsum(lengths * widths)[:-1])
+    return [np.ascontiguousarray(p.reshape(w, n).T).reshape(-1).view(k) for p, w, n, k in zip(parts, widths, lengths, kinds)]
 
 
 def _count_words(shift: np.uint64):
+    def rows(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        blocks, at = np.unique(words >> shift, return_index=True)
+        parts = zip(np.split(words, at[1:]), np.split(counts, at[1:])) if len(words) else []
+        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int64)), pa.array([_pressed(w, n) for w, n in parts], pa.binary())], ["block", "body"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, tokens, _ in _tokens(batch.column("text")):
-                new, n = np.unique(tokens, return_counts=True)
-                words, counts = np.append(words, new), np.append(counts, n)
+            for chunk in _chunks(batch):
+                new, n = np.unique(_tokens(chunk.column("text"))[0], return_counts=True)
+                words, counts = _add(np.append(words, new), np.append(counts, n))
                 if len(words) > _HELD:
-                    words, counts = _add(words, counts)
-                    if len(words) > _HELD // 2:
-                        yield _packed(words >> shift, [words, counts.astype(np.uint32)], ["words", "counts"])
-                        words, counts = words[:0], counts[:0]
-        words, counts = _add(words, counts)
-        yield _packed(words >> shift, [words, counts.astype(np.uint32)], ["words", "counts"])
+                    yield rows(words, counts)
+                    words, counts = words[:0], counts[:0]
+        yield rows(words, counts)
 
     return run
 
 
 def _merge_words(group: pa.Table) -> pa.Table:
-    words, counts = _add(_joined(group, "words", np.uint64), _joined(group, "counts", np.uint32))
-    return pa.table({"block": group.column("block").slice(0, 1), "words": pa.array([words.tobytes()]), "counts": pa.array([counts.tobytes()]),
-                     "distinct": pa.array([len(words)]), "tokens": pa.array([int(counts.sum())])})
-
-
-def _frequent_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of 2 to ``ORDER`` tokens that are frequent within the partition: the hash, the
-    hashes without the last and without the first token, the last token and the order."""
-    seen = {n: [np.zeros(0, np.uint64), np.zeros(0, np.int64)] for n in range(2, ORDER + 1)}
-    parts: dict[int, np.ndarray] = {}
-    total = 0
-    for batch in batches:
-        for _, tokens, bounds in _tokens(batch.column("text")):
-            total += len(tokens)
-            for n in seen:
-                at = _inside(bounds, n)
-                grams, first, counts = np.unique(ngram_hashes(tokens, n)[at], return_index=True, return_counts=True)
-                often = counts > 1
-                at = at[first[often]]
-                head, tail = _context(tokens, at, n - 1), _context(tokens, at + 1, n - 1)
-                rows = np.stack([grams[often], head, tail, tokens[at + n - 1]], 1)
-                old = parts.get(n, np.zeros((0, 4), np.uint64))
-                rows = np.concatenate([old, rows])
-                values, first = np.unique(rows[:, 0], return_index=True)
-                parts[n] = rows[first]
-                seen[n] = list(_add(np.append(seen[n][0], grams[often]), np.append(seen[n][1], counts[often])))
-    for n, rows in parts.items():
-        counts = seen[n][1]
-        often = counts >= max(2, SHARE / 4 * total)
-        yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in rows[often].view(np.int64).T.copy()], pa.array(np.full(often.sum(), n)), pa.array(counts[often])],
-                                         ["gram", "head", "tail", "last", "size", "n"])
-
-
-def _context(tokens: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
-    """The name of ``n`` tokens from each of ``at`` on: the token itself or the run's hash."""
-    return tokens[at] if n == 1 else ngram_hashes(tokens, n)[at]
-
-
-def _count_ngrams(grams: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(grams), np.int64)
-        for batch in batches:
-            for _, tokens, bounds in _tokens(batch.column("text")):
-                for n in range(2, ORDER + 1):
-                    place = _find(grams, ngram_hashes(tokens, n)[_inside(bounds, n)])
-                    total += np.bincount(place[place >= 0], minlength=len(grams))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
+    words, counts = (np.concatenate(c) for c in zip(*(_unpressed(b, np.uint64, np.int64) for b in group.column("body").to_pylist())))
+    return pa.table({"distinct": [len(np.unique(words))], "tokens": [int(counts.sum())], "texts": [int(counts[words == _END].sum())]})
 
-    return run
 
+def _ngrams(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Of all runs of 2 to ``ORDER`` tokens, shorter ones first: the context (its only token or
+    its hash), the run's name after that context, and for each length where the runs end."""
+    heads, grams, ends = [], [], []
+    for n in range(2, ORDER + 1):
+        at = _inside(bounds, n)
+        heads.append(tokens[at] if n == 2 else ngram_hashes(tokens, n - 1)[at])
+        grams.append(ngram_hashes(tokens, n)[at] & _LAST)
+        ends.append(at + n - 1)
+    return np.concatenate(heads), np.concatenate(grams), ends
 
-@dataclass
-class Automaton:
-    """Arcs by the hash of their n-gram, and states with the weight of their failure arc."""
-
-    arcs: np.ndarray
-    weights: np.ndarray
-    states: np.ndarray
-    failures: np.ndarray
-
-    def walk(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token the log10 weight of the arcs taken before it reaches the start
-        state, and whether it got there, so that the word's own probability is still due."""
-        weight, due = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-        for n in range(ORDER, 1, -1):
-            at = _inside(bounds, n)
-            at = at[due[at + n - 1]]
-            state = _find(self.states, _context(tokens, at, n - 1))
-            at, state = at[state >= 0], state[state >= 0]
-            arc = _find(self.arcs, ngram_hashes(tokens, n)[at])
-            weight[at + n - 1] += np.where(arc >= 0, self.weights[arc] if len(self.arcs) else 0, self.failures[state])
-            due[(at + n - 1)[arc >= 0]] = False
-        return weight, due
-
-
-def _word_counts(counted: DataFrame, words: np.ndarray) -> np.ndarray:
-    """The training counts of a bounded list of sorted words."""
-    wanted = counted.sparkSession.sparkContext.broadcast(words)
 
+def _distinct(heads: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct contexts, the number of distinct n-grams of each, these n-grams, and
+    the index among them of each one given."""
+    order = np.lexsort((grams, heads))
+    heads, grams = heads[order], grams[order]
+    first = np.ones(len(order), bool)
+    first[1:] = heads[1:] != heads[:-1]
+    new = first.copy()
+    new[1:] |= grams[1:] != grams[:-1]
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return heads[first], np.diff(np.append(np.flatnonzero(first[new]), new.sum())), grams[new], place
+
+
+_ROWS = "block long, chunk long, body binary"
+_TEXTS = (np.int64, np.bool_, np.int8, np.int64, np.uint64, np.uint32)
+
+
+def _rows(blocks: list[int], chunks: list[int], bodies: list[bytes]) -> dict[str, pa.Array]:
+    return {"block": pa.array(blocks, pa.int64()), "chunk": pa.array(chunks, pa.int64()), "body": pa.array(bodies, pa.binary())}
+
+
+def _send_ngrams(shift: np.uint64):
+    """For each chunk a row with its texts as tokens, in a block of its own below 0, and one
+    for each range of contexts with the distinct n-grams and their counts in training texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for known, counts in zip(batch.column("words").to_pylist(), batch.column("counts").to_pylist()):
-                place = _find(np.frombuffer(known, np.uint64), wanted.value)
-                hit = np.flatnonzero(place >= 0)
-                yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(np.frombuffer(counts, np.int64)[place[hit]])], ["place", "n"])
-
-    table = counted.select("words", "counts").mapInArrow(run, "place long, n long").toArrow()
-    found = np.zeros(len(words), np.int64)
-    found[table.column("place").to_numpy()] = table.column("n").to_numpy()
-    return found
-
-
-def _learn_automaton(training: DataFrame, counted: DataFrame, tokens: int) -> Automaton:
-    """The automaton of all n-grams with at least ``SHARE`` of the training tokens. Candidates
-    are frequent in some partition; a second pass counts them everywhere. The parts of a
-    frequent n-gram are as frequent, so its context and its shorter form are stored too."""
-    near = training.mapInArrow(_frequent_ngrams, "gram long, head long, tail long, last long, size long, n long")
-    table = near.groupBy("gram", "head", "tail", "last", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, SHARE / 2 * tokens)).toArrow()
-    gram, head, tail, last = (table.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("gram", "head", "tail", "last"))
-    order = np.argsort(gram)
-    gram, head, tail, last, size = gram[order], head[order], tail[order], last[order], table.column("size").to_numpy()[order]
-    sums = training.mapInArrow(_count_ngrams(gram), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    count = np.zeros(len(gram), np.int64)
-    count[sums.column("place").to_numpy()] = sums.column("n").to_numpy()
-
-    words = np.unique(np.append(last, head[size == 2]))
-    known = _word_counts(counted, words)
-    chance, states, failures = np.zeros(len(gram)), [np.zeros(0, np.uint64)], [np.zeros(0)]
-    for n in range(2, ORDER + 1):
-        mine = np.flatnonzero(size == n)
-        heads, place = np.unique(head[mine], return_inverse=True)
-        before = known[_find(words, heads)] if n == 2 else count[_find(gram, heads)]
-        shorter = (known[_find(words, last[mine])] - DISCOUNT) / tokens if n == 2 else chance[_find(gram, tail[mine])]
-        chance[mine] = (count[mine] - DISCOUNT) / before[place]
-        left, rest = (1 - np.bincount(place, x, len(heads)) for x in (chance[mine], shorter))
-        states.append(heads), failures.append(np.log10(np.maximum(left, 1e-12) / np.maximum(rest, 1e-12)))
-    names = np.concatenate(states)
-    order = np.argsort(names)
-    return Automaton(gram, np.log10(chance), names[order], np.concatenate(failures)[order])
-
-
-def _frequent_words(counted: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The words with a count of at least ``least``, sorted, and their counts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for known, counts in zip(batch.column("words").to_pylist(), batch.column("counts").to_pylist()):
-                often = np.frombuffer(counts, np.int64) >= least
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(known, np.int64)[often]), pa.array(np.frombuffer(counts, np.int64)[often])], ["word", "n"])
+            for chunk in _chunks(batch):
+                tokens, bounds = _tokens(chunk.column("text"))
+                ids, held_out = chunk.column("doc_id"), chunk.column("held_out").cast(pa.int8()).fill_null(2).to_numpy()
+                words, place = np.unique(tokens, return_inverse=True)
+                texts = _pressed(ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), held_out, np.diff(bounds), words, place.astype(np.uint32))
+                yield pa.RecordBatch.from_pydict(_rows([~name], [name], [texts]))
+                heads, grams, ends = _ngrams(tokens, bounds)
+                teaches = np.repeat(held_out == 0, np.diff(bounds))[np.concatenate(ends)]
+                heads, sizes, grams, place = _distinct(heads, grams)
+                counts = np.bincount(place, teaches, len(grams)).astype(np.int64)
+                blocks, at = np.unique(heads >> shift, return_index=True)
+                cuts = np.append(0, np.cumsum(sizes))[at[1:]]
+                parts = zip(np.split(heads, at[1:]), np.split(sizes, at[1:]), np.split(grams, cuts), np.split(counts, cuts)) if len(heads) else []
+                bodies = [_pressed(np.diff(h, prepend=np.uint64(0)), s, g, c) for h, s, g, c in parts]
+                yield pa.RecordBatch.from_pydict(_rows(blocks.astype(np.int64), [name] * len(bodies), bodies))
+                name += 1
+
+    return run
+
 
-    table = counted.select("words", "counts").mapInArrow(run, "word long, n long").toArrow()
-    words = table.column("word").to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    return words[order], table.column("n").to_numpy()[order].astype(np.int64)
+def _answer(group: pa.Table) -> pa.Table:
+    """For each chunk the counts of its n-grams in all training texts, and for their contexts
+    how often they go on and with how many different words."""
+    if group.column("block")[0].as_py() < 0:
+        return group
+    sent = [_unpressed(b, np.uint64, np.int64, np.uint64, np.int64) for b in group.column("body").to_pylist()]
+    heads = np.concatenate([np.repeat(np.cumsum(h, dtype=np.uint64), s) for h, s, _, _ in sent])
+    _, sizes, grams, place = _distinct(heads, np.concatenate([g for _, _, g, _ in sent]))
+    counts = np.bincount(place, np.concatenate([c for *_, c in sent]), len(grams)).astype(np.int64)
+    begins = np.cumsum(sizes) - sizes
+    total, kinds = np.add.reduceat(counts, begins), np.add.reduceat((counts > 0).astype(np.int64), begins)
+    context, bodies, a = np.repeat(np.arange(len(sizes)), sizes), [], 0
+    for _, s, g, _ in sent:
+        mine = place[a:a + len(g)]
+        known = context[mine[np.cumsum(s) - s]]
+        bodies.append(_pressed(counts[mine], total[known], kinds[known]))
+        a += len(g)
+    return pa.table(_rows(group.column("block").to_pylist(), group.column("chunk").to_pylist(), bodies))
 
 
 @dataclass
@@ -242,66 +194,34 @@ class Chances:
         return np.log10(np.where(counts > 0, (counts - DISCOUNT) / max(self.tokens, 1), unknown))
 
 
-_SUMS = ["n_known", "base_score", "score"]
-
-
-def _walk_texts(shift: np.uint64, shared):
-    """A row for each text with what frequent words and the automaton give, and rows of packed
-    rare words, by the range of their hash, whose counts must be looked up."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, (frequent, counts), chances = shared.value
-        group = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for k, tokens, bounds in _tokens(batch.column("text")):
-                n = len(bounds) - 1
-                which = np.repeat(np.arange(n), np.diff(bounds))
-                weight, due = automaton.walk(tokens, bounds)
-                place = _find(frequent, tokens)
-                often = place >= 0
-                count = counts[place[often]]
-                total = np.bincount(which, weight, n) + np.bincount(which[often], np.where(due[often], chances.own(count), 0), n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, group)), pa.array(np.arange(n)), batch.column("doc_id").slice(k, n), batch.column("held_out").slice(k, n), pa.array(np.diff(bounds)),
-                     pa.array(np.bincount(which[often], minlength=n)), pa.array(np.bincount(which[often], chances.base(count), n).astype(np.float64)), pa.array(total.astype(np.float64)),
-                     pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], _WALKED)
-                rare, owner = tokens[~often], which[~often]
-                order = np.argsort(rare)
-                packed = _packed(rare[order] >> shift, [rare[order], owner[order].astype(np.uint16)], ["words", "places"])
-                m = packed.num_rows
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(m, group)), *[pa.nulls(m, t) for t in (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())], *packed.columns], _WALKED)
-                group += 1
+def _score_chunk(chances: Chances, ends_known: int):
+    def run(group: pa.Table) -> pa.Table:
+        texts, *answers = (body for _, body in sorted(zip(group.column("block").to_pylist(), group.column("body").to_pylist())))
+        ids, valid, held_out, lengths, words, place = _unpressed(texts, *_TEXTS)
+        tokens, bounds = words[place], np.append(0, np.cumsum(lengths))
+        heads, grams, ends = _ngrams(tokens, bounds)
+        _, sizes, _, place = _distinct(heads, grams)
+        found = [_unpressed(b, np.int64, np.int64, np.int64) for b in answers] or [[np.zeros(0, np.int64)] * 3]
+        counts, total, kinds = (np.concatenate(c) for c in zip(*found))
+        context = np.repeat(np.arange(len(sizes)), sizes)[place]
+        counts, total, kinds = counts[place], total[context], kinds[context]
+
+        single = np.full(len(tokens), ends_known)
+        single[ends[0] - 1] = total[:len(ends[0])]
+        chance, a = 10.0 ** chances.own(single), 0
+        for at in ends:
+            n, all_, more = (x[a:a + len(at)] for x in (counts, total, kinds))
+            longer = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * more * chance[at]) / np.maximum(all_, 1)
+            chance[at] = np.where(all_ > 0, longer, chance[at])
+            a += len(at)
+        which = np.repeat(np.arange(len(lengths)), lengths)
+        base, score = (np.bincount(which, x, len(lengths)) for x in (chances.base(single), np.log10(np.minimum(chance, 1))))
+        return pa.table({"doc_id": pa.array(ids, mask=~valid), "held_out": pa.array(held_out == 1, mask=held_out == 2), "n_tokens": lengths,
+                         "n_known": np.bincount(which, single > 0, len(lengths)).astype(np.int64), "base_score": base, "score": score})
 
     return run
 
 
-_WALKED = ["texts", "place", "doc_id", "held_out", "n_tokens", *_SUMS, "block", "words", "places"]
-_WALKED_TYPES = "texts long, place long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, block long, words binary, places binary"
-
-
-def _look_up(chances: Chances):
-    """For one range of hashes, the sums that its rare words add to each text, packed."""
-    def run(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        words, counts = _joined(counted, "words", np.uint64), np.append(_joined(counted, "counts", np.int64), 0)
-        sums = []
-        for rare, places in zip(asked.column("words").to_pylist(), asked.column("places").to_pylist()):
-            count, place = counts[_find(words, np.frombuffer(rare, np.uint64))], np.frombuffer(places, np.uint16)
-            sums.append(np.stack([np.bincount(place, x, _TEXTS) for x in (count > 0, chances.base(count), chances.own(count))]).astype(np.float64).tobytes())
-        return pa.table({"texts": asked.column("texts"), "sums": pa.array(sums, pa.binary())})
-
-    return run
-
-
-def _add_sums(texts: pa.Table, rare: pa.Table) -> pa.Table:
-    more = np.zeros((3, _TEXTS))
-    for sums in rare.column("sums").to_pylist():
-        more += np.frombuffer(sums, np.float64).reshape(3, _TEXTS)
-    place = texts.column("place").to_numpy()
-    known, base, own = (texts.column(c).to_numpy() + m[place] for c, m in zip(_SUMS, more))
-    return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": texts.column("n_tokens"),
-                     "n_known": known.astype(np.int64), "base_score": base, "score": own})
-
-
 def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     """Score every text with a model learned from the rows whose ``held_out`` column is false.
 
@@ -311,23 +231,15 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     ``base_score`` (the log10 probability by add-one counts of single words) and ``score`` (the
     model's). Without training texts every probability is 1. No rows give no rows.
 
-    Counts of all words are merged by ranges of hashes and stay on the executors; texts send
-    their rare words there and get sums back. Frequent words and n-grams, at most
-    ``1 / SHARE`` for each order, are broadcast."""
+    All n-grams of up to ``ORDER`` words count. Each chunk of texts sends every distinct one
+    once, so that a frequent n-gram makes no task larger than the number of chunks does."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(held_out).alias("held_out"), F.col("text").cast("string").alias("text"))
-    training = texts.where(~F.col("held_out")).select("text")
     size = docs.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
-    blocks = 1 << max(6, math.ceil(math.log2(1 + size / 16 / _WORDS_A_BLOCK)))
-    shift = np.uint64(64 - int(math.log2(blocks)))
-    counted = stored(training.mapInArrow(_count_words(shift), "block long, words binary, counts binary")
-                     .groupBy("block").applyInArrow(_merge_words, "block long, words binary, counts binary, distinct long, tokens long"), "word-counts")
-    distinct, tokens = counted.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    chances = Chances(tokens, distinct)
-    shared = docs.sparkSession.sparkContext.broadcast((_learn_automaton(training, counted, tokens), _frequent_words(counted, max(2, SHARE * tokens)), chances))
-    walked = stored(texts.mapInArrow(_walk_texts(shift, shared), _WALKED_TYPES), "walked-texts")
-    rare = walked.where("block is not null").select("texts", "block", "words", "places")
-    sums = rare.groupBy("block").cogroup(counted.select("block", "words", "counts").groupBy("block")).applyInArrow(_look_up(chances), "texts long, sums binary")
-    own = walked.where("block is null").select(*_WALKED[:8])
-    scored = own.groupBy("texts").cogroup(sums.groupBy("texts")).applyInArrow(
-        _add_sums, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    shift = np.uint64(64 - max(6, math.ceil(math.log2(1 + size / _BLOCK_BYTES))))
+    counted = texts.where(~F.col("held_out")).select("text").mapInArrow(_count_words(shift), "block long, body binary").groupBy("block").applyInArrow(
+        _merge_words, "distinct long, tokens long, texts long")
+    distinct, tokens, ends = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in counted.columns]).first()
+    answered = texts.mapInArrow(_send_ngrams(shift), _ROWS).groupBy("block").applyInArrow(_answer, _ROWS)
+    scored = answered.groupBy("chunk").applyInArrow(
+        _score_chunk(Chances(tokens, distinct), ends), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

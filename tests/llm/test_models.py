@@ -64,6 +64,27 @@ def test_scores(make_docs):
     assert all(r.score <= 0 for r in score_texts(docs.withColumn("later", F.lit(True)), "later").collect())
 
 
+def test_scores_count_every_ngram_however_rare(make_docs):
+    """Against the model written out over plain counts."""
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choice("abcdefgh") for _ in range(draw.randrange(6)))) for i in range(120)]
+    seen = [[*t.split(), None] for i, t in rows if i % 4]
+    counts = Counter(tuple(t[k:k + n]) for t in seen for n in (1, 2, 3) for k in range(len(t) - n + 1))
+    total, distinct = sum(map(len, seen)), sum(len(g) == 1 for g in counts)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] - 0.75 if counts[gram] else 0.75 * distinct) / total
+        after = [n for g, n in counts.items() if len(g) == len(gram) and g[:-1] == gram[:-1]]
+        shorter = chance(gram[1:])
+        return (max(counts[gram] - 0.75, 0) + 0.75 * len(after) * shorter) / sum(after) if after else shorter
+
+    got = {r.doc_id: r.score for r in score_texts(make_docs(rows).withColumn("later", F.col("doc_id") % 4 == 0), "later").collect()}
+    for i, text in rows:
+        words = [*text.split(), None]
+        assert math.isclose(got[i], sum(math.log10(chance(tuple(words[max(0, k - 2):k + 1]))) for k in range(len(words))), rel_tol=1e-9)
+
+
 def test_next_word_chances_add_up_to_one():
     """Over all words and the unknown one, after every state, with hand-made counts."""
     import numpy as np
