@@ -85,6 +85,20 @@ def test_scores_count_every_ngram_however_rare(make_docs):
         assert math.isclose(got[i], sum(math.log10(chance(tuple(words[max(0, k - 2):k + 1]))) for k in range(len(words))), rel_tol=1e-9)
 
 
+def test_scores_do_not_depend_on_how_texts_are_batched(spark, make_docs):
+    draw = random.Random(6)
+    docs = make_docs([(i, " ".join(draw.choice("abcd") for _ in range(4))) for i in range(90)]).withColumn("later", F.col("doc_id") % 4 == 0)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual, scores = spark.conf.get(size), []
+    try:
+        for rows in (usual, "1"):
+            spark.conf.set(size, rows)
+            scores.append({r.doc_id: r.score for r in score_texts(docs, "later").collect()})
+    finally:
+        spark.conf.set(size, usual)
+    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in range(90))
+
+
 def test_next_word_chances_add_up_to_one():
     """Over all words and the unknown one, after every state, with hand-made counts."""
     import numpy as np
