@@ -64,6 +64,21 @@ def test_licence_notices(spark, make_docs):
     assert find_licences(make_docs(rows), default_notices(spark).where("false")).count() == 0
 
 
+def test_licence_texts_are_found_across_and_within_lines(spark, make_docs):
+    header = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    notices = default_notices(spark)
+    mit = max((r.text for r in notices.where("license_id = 'MIT'").collect()), key=len)
+    other = "Some words of prose that say nothing. " * 30
+    rows = [(1, f"{other}\n# {header}\n{other}"), (2, f"{other}{' '.join(header.split())} {other}"), (3, f"{other}\n{' '.join(mit.split())}\n{other}"),
+            (4, "Copyright 2024 Acme. Licensed under the MIT License."), (5, other), (6, "Licensed under the MIT License. " * 2)]
+    got = sorted((r.doc_id, r.line, r.license_id) for r in find_licences(make_docs(rows), notices).collect())
+    assert [g for g in got if g[0] > 2] == [(3, 2, "MIT"), (4, 1, "MIT"), (6, 1, "MIT"), (6, 1, "MIT")]
+    assert [(i, line) for i, line, name in got if i < 3 and name.startswith("GPL")] == [(1, 2), (2, 1)]
+
+
 def test_benchmark_passages_are_found_in_any_order(spark, make_docs):
     item = [f"b{i}" for i in range(40)]
     filler = " ".join(f"f{i}" for i in range(300))
