@@ -7,31 +7,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.llm.hashing import LOWER_CASE, text_bytes
 
-#: Languages whose counts a task holds at once before it passes them on.
-_HELD = 8
+#: Contexts whose counts a task holds at once before it passes them on.
+_HELD = 1 << 22
 _WINDOW = 1 << 20
 
 
-def _symbols(data: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
-    return alphabet[LOWER_CASE[data]]
-
-
-def _windows(texts: pa.Array, alphabet: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each window of bytes: the code of every byte with the ``order`` before it, the
-    texts that begin or go on there, and where they do. Contexts start as symbol 0."""
+    texts that begin or go on there, and where they do. Before a text there are zero bytes."""
     data, at = text_bytes(texts)
-    size = int(alphabet.max()) + 1
     filled = np.flatnonzero(np.diff(at))
     begins = at[filled]
     for a in range(0, len(data), _WINDOW):
         b = min(a + _WINDOW, len(data))
         lead = min(order, a)
-        symbols = np.concatenate([np.zeros(order - lead, np.int64), _symbols(data[a - lead:b], alphabet).astype(np.int64)])
+        symbols = np.concatenate([np.zeros(order - lead, np.int64), LOWER_CASE[data[a - lead:b]].astype(np.int64)])
         code = symbols[order:].copy()
         first = np.searchsorted(begins, a, "right") - 1
         last = np.searchsorted(begins, b)
@@ -41,98 +37,112 @@ def _windows(texts: pa.Array, alphabet: np.ndarray, order: int) -> Iterator[tupl
             for j in range(k):
                 inside = starts + j - a
                 before[inside[(inside >= 0) & (inside < b - a)]] = 0
-            code += before * size**k
+            code += before << 8 * k
         yield code, filled[first:last], np.maximum(starts - a, 0)
 
 
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``wanted`` is in sorted ``values``, and whether it is there."""
+    place = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return place, values[place] == wanted
+
+
+def _add(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    unique, place = np.unique(codes, return_inverse=True)
+    return unique, np.bincount(place, counts, len(unique)).astype(np.int64)
+
+
+@dataclass
+class ContextTree:
+    """The contexts that a language has, from the longest to none. For each length: sorted
+    codes of a context with its next byte and what that byte costs, then sorted contexts
+    and what it costs to leave them."""
+
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def grown(cls, codes: np.ndarray, counts: np.ndarray, order: int) -> ContextTree:
+        """From the counts of bytes with the ``order`` before them.
+
+        A byte seen after the context has its share of ``total + distinct``; the share of
+        ``distinct`` is the escape to the context one shorter, down to an even chance for
+        all bytes. A context never seen costs nothing to leave."""
+        levels = []
+        for depth in range(order, -1, -1):
+            codes, counts = _add(codes & ((1 << 8 * (depth + 1)) - 1), counts)
+            contexts, place, kinds = np.unique(codes >> 8, return_inverse=True, return_counts=True)
+            whole = np.bincount(place, counts, len(contexts)) + kinds
+            levels.append((codes, -np.log2(counts / whole[place]).astype(np.float32), contexts, -np.log2(kinds / whole).astype(np.float32)))
+        return cls(levels)
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """What each byte costs after its context."""
+        total, left = np.zeros(len(codes)), np.arange(len(codes))
+        for depth, (known, costs, contexts, escapes) in zip(range(len(self.levels) - 1, -1, -1), self.levels):
+            code = codes[left] & ((1 << 8 * (depth + 1)) - 1)
+            place, seen = _find(known, code)
+            total[left[seen]] += costs[place[seen]]
+            left, code = left[~seen], code[~seen]
+            place, seen = _find(contexts, code >> 8)
+            total[left[seen]] += escapes[place[seen]]
+        total[left] += 8
+        return total
+
+
 @dataclass
 class LanguageModels:
-    """Frozen code lengths: for each language the bits that a byte costs after its context."""
+    """Frozen code lengths of each language."""
 
     names: list[str]
-    alphabet: np.ndarray
     order: int
-    bits: list[np.ndarray]
+    trees: list[ContextTree]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact bits for each text (rows) under each language (columns)."""
         total = np.zeros((len(texts), len(self.names)))
-        for code, which, starts in _windows(texts, self.alphabet, self.order):
-            for k, bits in enumerate(self.bits):
-                total[which, k] += np.add.reduceat(bits[code].astype(np.float64), starts)
+        for code, which, starts in _windows(texts, self.order):
+            codes, place = np.unique(code, return_inverse=True)
+            for k, tree in enumerate(self.trees):
+                total[which, k] += np.add.reduceat(tree.bits(codes)[place], starts)
         return total
 
 
-def _context_tree(counts: np.ndarray) -> np.ndarray:
-    """Code lengths from the counts of a language, indexed by context and next symbol.
-
-    At each depth a symbol seen after the context has its share of ``total + distinct``;
-    the share of ``distinct`` is the escape to the context one shorter, down to an even
-    chance for all symbols. A context never seen costs nothing to leave."""
-    size, order = counts.shape[0], counts.ndim - 1
-    chance = np.full(size, 1.0 / size)
-    for depth in range(order + 1):
-        seen = counts.sum(axis=tuple(range(order - depth))) if depth < order else counts
-        total, kinds = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        whole = np.maximum(total + kinds, 1)
-        chance = np.where(total == 0, chance, np.where(seen > 0, seen / whole, kinds / whole * chance))
-    return -np.log2(chance).astype(np.float32).reshape(-1)
-
-
-def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(256, np.int64)
-    for batch in batches:
-        total += np.bincount(LOWER_CASE[text_bytes(batch.column("text"))[0]], minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
-
-
-def _context_counts(alphabet: np.ndarray, order: int):
-    codes = (int(alphabet.max()) + 1) ** (order + 1)
-
-    def rows(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for lang, counts in held.items():
-            used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(counts[used])], ["lang", "code", "n"])
+def _context_counts(order: int):
+    def rows(held: dict[str, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for lang, (codes, counts) in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], ["lang", "code", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, np.ndarray] = {}
+        held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
-                if lang not in held and len(held) >= _HELD:
+                texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
+                for code, _, _ in _windows(texts, order):
+                    new, n = np.unique(code, return_counts=True)
+                    codes, counts = held.get(lang, (new[:0], n[:0]))
+                    held[lang] = _add(np.append(codes, new), np.append(counts, n))
+                if sum(len(codes) for codes, _ in held.values()) > _HELD:
                     yield from rows(held)
                     held = {}
-                counts = held.setdefault(lang, np.zeros(codes, np.int64))
-                texts = batch.filter(pa.compute.equal(batch.column("lang"), lang)).column("text")
-                for code, _, _ in _windows(texts, alphabet, order):
-                    counts += np.bincount(code, minlength=codes)
         yield from rows(held)
 
     return run
 
 
-def learn_languages(labelled: DataFrame, symbols: int = 40, order: int = 3) -> LanguageModels:
+def learn_languages(labelled: DataFrame, order: int = 3) -> LanguageModels:
     """Learn a context tree per ``lang`` from all rows of ``labelled`` (``text``, ``lang``).
 
-    Bytes are lower-cased; the ``symbols - 1`` most common ones have a symbol each and the
-    rest share symbol 0. The counts reach the driver as one number per language and
-    context seen, ``symbols ** (order + 1)`` a language at most, however large the corpus.
-    A language takes 4 bytes for each of those (10 MB by default) in every Python process.
-    Rows without text or language are left out."""
+    All byte values count, with A-Z lower-cased. The counts reach the driver as one number per
+    language and context seen; those grow with the variety of a language's letters and
+    hardly with the corpus. Rows without text or language are left out."""
     rows = labelled.where("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    common = {r["byte"]: r["n"] for r in rows.select("text").mapInArrow(_byte_counts, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()}
-    ranked = sorted((b for b in common if common[b]), key=lambda b: (-common[b], b))[:symbols - 1]
-    alphabet = np.zeros(256, np.uint8)
-    alphabet[ranked] = np.arange(1, len(ranked) + 1)
-    counted = rows.mapInArrow(_context_counts(alphabet, order), "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    table = counted.toArrow()
+    table = rows.mapInArrow(_context_counts(order), "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
     langs, codes, n = (table.column(c) for c in ("lang", "code", "n"))
-    names, bits = sorted(langs.unique().to_pylist()), []
+    names, trees = sorted(langs.unique().to_pylist()), []
     for name in names:
-        mine = pa.compute.equal(langs, name)
-        counts = np.zeros((len(ranked) + 1) ** (order + 1), np.int64)
-        counts[codes.filter(mine).to_numpy()] = n.filter(mine).to_numpy()
-        bits.append(_context_tree(counts.reshape((len(ranked) + 1,) * (order + 1))))
-    return LanguageModels(names, alphabet, order, bits)
+        mine = pc.equal(langs, name)
+        trees.append(ContextTree.grown(codes.filter(mine).to_numpy(), n.filter(mine).to_numpy(), order))
+    return LanguageModels(names, order, trees)
 
 
 def predicted_language(docs: DataFrame, models: LanguageModels, text: Column) -> Column:

@@ -46,6 +46,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert identify_languages(empty).count() == 0
 
 
+def test_small_languages_in_another_script_are_told_apart(spark):
+    draw = random.Random(3)
+    letters = {"aa": "abcdefghijklmnopqrstuvwxyz0123456789.,!?-;:", "bb": "біїєґ", "cc": "бщъжю", "dd": "быэёл"}
+    langs = ["aa"] * 400 + ["bb", "cc", "dd"] * 12
+    rows = [(i, " ".join("".join(draw.choices(letters[lang], k=5)) for _ in range(60 if lang == "aa" else 8)), lang) for i, lang in enumerate(langs)]
+    got = {r.doc_id: r.lang_pred for r in identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: lang for i, _, lang in rows}
+
+
 def test_scores(make_docs):
     draw = random.Random(4)
     rows = [(i, " ".join(draw.choice(["The cat sat", "a dog ran", f"n{draw.randrange(300)}"]) for _ in range(15))) for i in range(200)] + [(900, None), (901, "the cat"), (902, "zzz " * 20_000)]
