@@ -254,6 +254,11 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75, words: int = 5) -
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest ``doc_id`` of the class. A text that is NULL or has no words has no shingles and
     is its own class. A NULL ``doc_id`` never names a class of several ids. No rows give no rows."""
+    return _named_sets(docs, percent, words).drop("node")
+
+
+def _named_sets(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """The rows of :func:`near_duplicate_classes` with the digest of each set as ``node``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(texts.mapInArrow(_describe(words), _DESCRIBED), "shingle-signatures")
     rows = described.where("node is not null")
@@ -278,12 +283,22 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75, words: int = 5) -
     classes = stored(known.withColumn("component", F.coalesce("component", "node")), "classes")
     least = stored(classes.groupBy("component").agg(F.min("least").alias("component_id")), "class-names")
     named = stored(classes.join(least, "component").select("node", "component_id"), "named-sets")
-    linked = rows.where("n_shingles > 0").join(named, "node").select("doc_id", "n_shingles", "component_id")
-    return linked.union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    linked = rows.where("n_shingles > 0").join(named, "node").select("doc_id", "n_shingles", "component_id", "node")
+    return linked.union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "node"))
+
+
+def _digest(words: int):
+    @F.arrow_udf(LongType())
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *(nodes for *_, nodes in _sets(texts, words))]))
+
+    return digest
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     """The rows of ``docs`` that name their class, with all their columns: of each class of
-    near-duplicates the smallest ``doc_id`` stays. Rows with a NULL id stay."""
-    others = near_duplicate_classes(docs, percent, words).where("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(stored(others, "near-duplicates"), F.col("doc_id").cast("long") == F.col("_other"), "left_anti")
+    near-duplicates the smallest ``doc_id`` stays. Rows with a NULL id stay. Rows with the same
+    id and different texts are judged each by its own text."""
+    others = _named_sets(docs, percent, words).where("doc_id <> component_id").select(F.col("doc_id").alias("_other"), F.col("node").alias("_set")).distinct()
+    named = docs.withColumn("_node", _digest(words)(F.col("text").cast("string")))
+    return named.join(stored(others, "near-duplicates"), (F.col("doc_id").cast("long") == F.col("_other")) & (F.col("_node") == F.col("_set")), "left_anti").drop("_node")

@@ -57,6 +57,12 @@ def test_one_document_of_each_class_stays(make_docs):
     assert kept.columns == make_docs(rows).columns
 
 
+def test_a_repeated_id_does_not_take_another_text_along(make_docs):
+    copied, alone = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    kept = drop_near_duplicates(make_docs([(1, copied), (5, f"{copied} more"), (5, alone)]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, copied), (5, alone)]
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
