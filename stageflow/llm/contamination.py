@@ -65,7 +65,7 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> list[tu
 class BenchmarkBlock:
     """Some benchmark items with an index from their seeds of ``SEED_WORDS`` words."""
 
-    def __init__(self, ids: list[int], texts: list[str], threshold: float):
+    def __init__(self, ids: list[int | None], texts: list[str], threshold: float):
         words, bounds = word_hashes(pa.array(texts, pa.string()), _WORDS)
         self.ids, self.threshold = ids, threshold
         self.words = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
@@ -115,7 +115,7 @@ class BenchmarkBlock:
 
 def _blocks(benchmark: DataFrame, threshold: float, block_bytes: int):
     """The benchmark in blocks of about ``block_bytes`` of text, one at a time."""
-    rows = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    rows = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     count = size // block_bytes + 1
     for k in range(count):
@@ -143,8 +143,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, threshold: flo
     in blocks of about ``block_bytes``, each sent to every task.
 
     Returns ``doc_id``, ``item_id``, ``coverage`` (0 to 1), ``tiles`` and ``item_words``, one row
-    per document row and item. Items of fewer than five words match nothing; NULL texts and
-    NULL items neither. An empty table gives no rows."""
+    per document row and item. Items of fewer than five words match nothing; NULL texts
+    neither. An item without an id is reported with a NULL ``item_id``. An empty table gives no rows."""
     found = [docs.select("doc_id", F.explode(_matches(docs, b)).alias("m")).select("doc_id", "m.*") for b in _blocks(benchmark, threshold, block_bytes)]
     return reduce(DataFrame.unionByName, found)
 

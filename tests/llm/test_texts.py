@@ -106,3 +106,11 @@ def test_url_verdicts(spark):
     assert got == [("net/", "block"), ("example.net/en/", "allow"), ("net/", "block"), ("org/fr/", "allow"), (None, "allow"), ("example.com/de/", "block"),
                    (None, "allow"), (None, "allow"), (None, "allow"), (None, "block"), (None, "allow"), ("net/", "block")]
     assert judge_urls(pages, rules.where("false"), listed.where("false")).where("verdict = 'block'").count() == 0
+
+
+def test_benchmark_items_without_an_id_are_found(spark, make_docs):
+    item = " ".join(f"b{i}" for i in range(20))
+    benchmark = spark.createDataFrame([(None, item)], "item_id long, text string")
+    docs = make_docs([(1, f"so {item} there"), (2, "nothing of it")])
+    assert [(r.doc_id, r.item_id, r.coverage) for r in contaminated_documents(docs, benchmark).collect()] == [(1, None, 1.0)]
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [2]
