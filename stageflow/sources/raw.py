@@ -15,8 +15,11 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
+from stageflow.sources.csv_files import read_csv_by_header
+
 RAW_COLUMNS = (
     "user_id",
     "session_id",
@@ -53,18 +56,27 @@ SPEND_SCHEMA = StructType(
     ]
 )
 
+TOUCH_SCHEMA = StructType(
+    [
+        StructField("campaign_id", LongType(), True),
+        StructField("touch_time", TimestampNTZType(), True),
+        StructField("user_id", StringType(), True),
+        StructField("session_id", StringType(), True),
+    ]
+)
+
 
 def read_raw_events(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Scan the raw event extract as ten text columns.
 
-    ``fmt`` is ``parquet``, ``csv`` (with a header line) or ``table`` for a catalog table.
+    ``fmt`` is ``parquet``, ``csv`` or ``table`` for a catalog table. The columns of CSV files
+    are found by the header line of each file, whatever their order and case.
     """
     if fmt == "table":
         return spark.table(source).select(*RAW_COLUMNS)
-    reader = spark.read.schema(RAW_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", True).option("multiLine", True).option("escape", '"').csv(source)
-    return reader.format(fmt).load(source)
+        return read_csv_by_header(spark, source, RAW_COLUMNS)
+    return spark.read.schema(RAW_SCHEMA).format(fmt).load(source)
 
 
 def read_campaign_spend(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
@@ -74,6 +86,13 @@ def read_campaign_spend(spark: SparkSession, source: str, fmt: str = "parquet")
     return spark.read.schema(SPEND_SCHEMA).format(fmt).load(source)
 
 
+def read_ad_touches(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    """Scan the ad clicks with their declared schema."""
+    if fmt == "table":
+        return spark.table(source)
+    return spark.read.schema(TOUCH_SCHEMA).format(fmt).load(source)
+
+
 def read_stages(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """Scan the ordered stage list."""
     if fmt == "table":

@@ -1,4 +1,4 @@
-"""Table sinks: replace, append-new-rows and CSV export.
+"""Table sinks: replace, store for reuse, and CSV export.
 
 Writes go through Spark's writers, so they run on the executors and a rerun replaces the
 previous copy instead of adding to it.
@@ -38,6 +38,14 @@ def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = N
         writer.format(fmt).save(target)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared one and read back, for results
+    that several later steps use. Lost executors then cost no recomputation from the start."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, target: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a table written by :func:`replace_table`."""
     if fmt == "table":
@@ -48,19 +56,6 @@ def read_table(spark: SparkSession, target: str, schema: StructType | None = Non
     return reader.format(fmt).load(target)
 
 
-def append_new_rows(spark: SparkSession, delivery: DataFrame, target: str, key_cols: list[str]) -> None:
-    """Append the rows of ``delivery`` whose ``key_cols`` match no row already stored at
-    ``target`` (NULL equals NULL). Rows repeated inside the delivery are all appended.
-
-    A second run with the same delivery finds every row present and appends nothing. The
-    anti join shuffles both sides on the key columns; nothing is collected.
-    """
-    stored = read_table(spark, target).select(*key_cols).dropDuplicates()
-    cond = [delivery[c].eqNullSafe(stored[c]) for c in key_cols]
-    new_rows = delivery.join(stored, on=cond, how="left_anti")
-    new_rows.write.mode("append").parquet(target)
-
-
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
