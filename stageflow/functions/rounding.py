@@ -47,11 +47,6 @@ def money_mean(total: Column, count: Column) -> Column:
     return (mean_cents / 100).cast("decimal(20,2)")
 
 
-def money_ratio(num_amount: Column, den_amount: Column) -> Column:
-    """Ratio of two 2-decimal amounts rounded half away from zero to 2 places (double)."""
-    return round_ratio((num_amount * 100).cast(_WIDE), (den_amount * 100).cast(_WIDE), 2).cast("double")
-
-
 def scale_fraction(value) -> tuple[int, int]:
     """Exact numerator and denominator of a numeric parameter such as a lift in points."""
     f = Fraction(str(value))

@@ -7,6 +7,8 @@ gives the same exact half-away-from-zero rounding as :mod:`stageflow.functions.r
 
 from __future__ import annotations
 
+from stageflow.functions.text import WHITE_SPACE
+
 
 def round_ratio_sql(num: str, den: str, scale: int = 2) -> str:
     """``num / den`` (whole numbers) rounded half away from zero, as DECIMAL(38, scale)."""
@@ -32,6 +34,11 @@ def minutes_sql(start: str, end: str, scale: int) -> str:
     return round_ratio_sql(f"date_diff('second', {start}, {end})", "60", scale)
 
 
+def spelling_key_sql(text: str) -> str:
+    """``text`` in lower case without outer white space, non-breaking blanks included."""
+    return f"lower(trim({text}, '{WHITE_SPACE}'))"
+
+
 TYPED_EVENTS_SQL = r"""
 typed_events AS (
   SELECT

@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -57,22 +57,28 @@ def segment_significance(st: DataFrame, segments: tuple[str, ...] | None = None,
     return out.withColumn("p_value", F.when(F.col("z_score").isNotNull(), normal_two_sided_p(F.col("z_score"))))
 
 
+def wilson_bounds(sessions: Column, purchases: Column, z: float = WILSON_Z) -> tuple[Column, Column]:
+    """Lower and upper bound of a conversion rate (0 to 1) by the Wilson score interval."""
+    n = sessions.cast("double")
+    p = purchases.cast("double") / n
+    zz = F.lit(z * z)
+    denom = 1 + zz / n
+    centre = (p + zz / (2 * n)) / denom
+    half = F.lit(z) * F.sqrt(p * (1 - p) / n + zz / (4 * n * n)) / denom
+    return centre - half, centre + half
+
+
 def conversion_rate_intervals(st: DataFrame, segments: tuple[str, ...] | None = None,
                               spec: FunnelSpec = DEFAULT_SPEC, z: float = WILSON_Z) -> DataFrame:
     """95% Wilson score interval of the conversion rate of every segment value."""
     segments = segments or spec.segments
     counts = segment_counts(st, segments, spec)
-    n, x = F.col("sessions").cast("double"), F.col("purchases").cast("double")
-    p = x / n
-    zz = F.lit(z * z)
-    denom = 1 + zz / n
-    centre = (p + zz / (2 * n)) / denom
-    half = F.lit(z) * F.sqrt(p * (1 - p) / n + zz / (4 * n * n)) / denom
+    low, high = wilson_bounds(F.col("sessions"), F.col("purchases"), z)
     return counts.select(
         "dimension", "segment", "sessions", "purchases",
-        (p * 100).alias("conversion_pct"),
-        ((centre - half) * 100).alias("ci_low_pct"),
-        ((centre + half) * 100).alias("ci_high_pct"),
+        (F.col("purchases").cast("double") / F.col("sessions").cast("double") * 100).alias("conversion_pct"),
+        (low * 100).alias("ci_low_pct"),
+        (high * 100).alias("ci_high_pct"),
     )
 
 
