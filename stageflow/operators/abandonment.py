@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.rounding import pct
 from stageflow.operators.sessions import session_max_stage, session_slice_flags
-from stageflow.spec import DEFAULT_SPEC, FunnelSpec
+from stageflow.spec import DEFAULT_SPEC, FunnelSpec, Stage
 
 # Abandonment bucket labels, in stage order.
 BUCKET_LABELS = (
@@ -29,22 +29,18 @@ def dropoff_by(ev: DataFrame, segments: list[str], spec: FunnelSpec = DEFAULT_SP
     The overall rate divides by all slices, not only those with a first-stage event.
     """
     ms = session_max_stage(ev, spec)
-    stage = F.col("max_stage_reached")
-    s2, s3, last = spec.stages[1], spec.stages[2], spec.last
+    before, last = spec.stages[-2], spec.last
     agg = ms.groupBy(*segments).agg(
         F.count(F.lit(1)).alias("total_sessions"),
-        F.count_if(stage >= s2.num).alias(f"reached_{s2.key}"),
-        F.count_if(stage >= s3.num).alias(f"reached_{s3.key}"),
-        F.count_if(stage == last.num).alias(f"reached_{last.key}"),
+        *[F.count_if(F.col("max_stage_reached") >= s.num).alias(f"reached_{s.key}") for s in spec.stages],
     )
+    reached = F.col(f"reached_{last.key}")
     return agg.select(
         *segments,
         "total_sessions",
-        f"reached_{s2.key}",
-        f"reached_{s3.key}",
-        f"reached_{last.key}",
-        pct(F.col(f"reached_{last.key}"), F.col("total_sessions")).alias("overall_conversion_pct"),
-        pct(F.col(f"reached_{last.key}"), F.col(f"reached_{s3.key}")).alias(f"{s3.key}_to_{last.key}_pct"),
+        *[f"reached_{s.key}" for s in spec.stages[1:]],
+        pct(reached, F.col("total_sessions")).alias("overall_conversion_pct"),
+        pct(reached, F.col(f"reached_{before.key}")).alias(f"{before.key}_to_{last.key}_pct"),
     ).orderBy(F.col("overall_conversion_pct").desc_nulls_last())
 
 
@@ -86,40 +82,36 @@ def abandonment_breakdown(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Dat
     ).orderBy(F.col("sessions").desc())
 
 
-def _abandonment_measures(prefix: str, spec: FunnelSpec) -> list[Column]:
-    keys = [s.key for s in spec.stages]
-    cart, after_cart = keys[-2:] if len(keys) < 3 else keys[1:3]
-    checkout, purchase = keys[-2:]
+def _left_stages(spec: FunnelSpec) -> list[tuple[Stage, Stage]]:
+    """Stages whose visitors have shown interest, each with the next one: all but the first
+    and last, or the first one of a funnel of two stages."""
+    return list(zip(spec.stages, spec.stages[1:]))[min(1, len(spec.stages) - 2):]
 
-    def f(k: str) -> Column:
-        return F.col(f"{prefix}{k}") == 1
+
+def _abandonment_measures(prefix: str, spec: FunnelSpec) -> list[Column]:
+    def has(stage: Stage) -> Column:
+        return F.col(f"{prefix}{stage.key}") == 1
 
     return [
-        F.count_if(f(cart) & ~f(after_cart)).alias("cart_abandonment"),
-        F.count_if(f(checkout) & ~f(purchase)).alias("checkout_abandonment"),
-        F.count_if(f(purchase)).alias("completed_purchase"),
-        F.count_if(f(cart)).alias("_carts"),
-        F.count_if(f(checkout)).alias("_checkouts"),
+        *[F.count_if(has(a) & ~has(b)).alias(f"{a.key}_abandonment") for a, b in _left_stages(spec)],
+        F.count_if(has(spec.last)).alias(f"completed_{spec.last.key}"),
+        *[F.count_if(has(a)).alias(f"_{a.key}") for a, _ in _left_stages(spec)],
     ]
 
 
-def _abandonment_rates(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(
-        *keys,
-        "cart_abandonment",
-        "checkout_abandonment",
-        "completed_purchase",
-        pct(F.col("cart_abandonment"), F.col("_carts")).alias("cart_abandonment_pct"),
-        pct(F.col("checkout_abandonment"), F.col("_checkouts")).alias("checkout_abandonment_pct"),
-    )
+def _abandonment_rates(df: DataFrame, keys: list[str], spec: FunnelSpec) -> DataFrame:
+    left = [a.key for a, _ in _left_stages(spec)]
+    rates = [pct(F.col(f"{k}_abandonment"), F.col(f"_{k}")).alias(f"{k}_abandonment_pct") for k in left]
+    return df.select(*keys, *[f"{k}_abandonment" for k in left], f"completed_{spec.last.key}", *rates)
 
 
 def abandonment_by(ev: DataFrame, segment: str, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Cart and checkout abandonment counts and rates per segment value, counting
-    slices; sorted by the checkout abandonment rate, highest first."""
+    """Abandonment counts and rates of every stage between the first and the last (cart and
+    checkout in the shop funnel) per segment value, counting slices; sorted by the rate of
+    the last such stage, highest first."""
     flags = session_slice_flags(ev, spec)
     agg = flags.groupBy(segment).agg(*_abandonment_measures("did_", spec))
-    return _abandonment_rates(agg, [segment]).orderBy(F.col("checkout_abandonment_pct").desc_nulls_last())
+    return _abandonment_rates(agg, [segment], spec).orderBy(F.col(f"{spec.stages[-2].key}_abandonment_pct").desc_nulls_last())
 
 
 def abandonment_cuts(st: DataFrame, cuts: tuple[str, ...], spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -132,4 +124,4 @@ def abandonment_cuts(st: DataFrame, cuts: tuple[str, ...], spec: FunnelSpec = DE
     keys = [f"reached_{s.key}" for s in spec.stages]
     long = st.select(F.inline(pairs), *keys)
     agg = long.groupBy("dimension", "segment").agg(*_abandonment_measures("reached_", spec))
-    return _abandonment_rates(agg, ["dimension", "segment"])
+    return _abandonment_rates(agg, ["dimension", "segment"], spec)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.stages import is_stage
-from stageflow.operators.spend import channel_key
+from stageflow.functions.text import spelling_key
 from stageflow.spec import DEFAULT_SPEC, FunnelSpec
 
 HORIZON_DAYS = 7
@@ -30,7 +30,7 @@ def daily_channel_revenue(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Dat
     buy = is_stage(spec, spec.last)
     days = (
         ev.filter(F.col(spec.time).isNotNull() & F.col("channel").isNotNull())
-        .groupBy(channel_key(F.col("channel")).alias("channel"), day.alias("event_date"))
+        .groupBy(spelling_key(F.col("channel")).alias("channel"), day.alias("event_date"))
         .agg(F.sum(F.when(buy, F.col(spec.revenue))).alias("revenue"), F.max(buy.cast("int")).alias("_buy"))
     )
     everything = Window.partitionBy()
@@ -50,7 +50,8 @@ def daily_channel_revenue(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Dat
 
 def daily_revenue_forecast(ev: DataFrame, horizon: int = HORIZON_DAYS, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Forecast of daily purchase revenue per channel for ``horizon`` days after the last
-    event day, with a 90% band from the residual spread."""
+    event day, with a 90% band from the spread of the days' revenue around the fit. The band
+    is as wide on weekdays that had no revenue yet."""
     hist = daily_channel_revenue(ev, spec)
     by_channel = Window.partitionBy("channel")
     hist = hist.select(
@@ -77,7 +78,7 @@ def daily_revenue_forecast(ev: DataFrame, horizon: int = HORIZON_DAYS, spec: Fun
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     coef = ols.select("*", slope.alias("b")).withColumn("a", (F.col("sy") - F.col("b") * F.col("sx")) / F.col("n"))
     resid = fitted.join(coef.select("channel", "a", "b"), "channel").groupBy("channel").agg(
-        F.stddev_samp(F.col("y") - (F.col("a") + F.col("b") * F.col("x"))).alias("sigma")
+        F.stddev_samp(F.col("revenue") - (F.col("a") + F.col("b") * F.col("x")) * F.col("season")).alias("sigma")
     )
     future = coef.join(resid, "channel").select(
         "channel", "a", "b", "n", "sigma", "last_x",
@@ -88,7 +89,7 @@ def daily_revenue_forecast(ev: DataFrame, horizon: int = HORIZON_DAYS, spec: Fun
     ).withColumn("dow", F.dayofweek("forecast_date"))
     out = future.join(weekday, ["channel", "dow"], "left").withColumn("season", F.coalesce("season", F.lit(1.0)))
     level = (F.col("a") + F.col("b") * (F.col("last_x") + F.col("step"))) * F.col("season")
-    band = F.lit(Z_90) * F.coalesce(F.col("sigma"), F.lit(0.0)) * F.col("season")
+    band = F.lit(Z_90) * F.coalesce(F.col("sigma"), F.lit(0.0))
     zero = F.lit(0.0)
     return out.select(
         "channel",

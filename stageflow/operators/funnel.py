@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.rounding import pct, round_ratio, seconds_to_minutes
 from stageflow.functions.stages import is_stage, presence_flag
+from stageflow.functions.text import spelling_key
 from stageflow.operators.sessions import session_durations, session_stage_flags
 from stageflow.spec import DEFAULT_SPEC, FunnelSpec
 
-_WS_EDGES = r"^\s+|\s+$"
-
 
 def _ordered_funnel_rows(counts: DataFrame) -> DataFrame:
     """Add share of the top row, the previous row's count and drop-off to
@@ -64,15 +63,10 @@ def funnel_overall(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     return _ordered_funnel_rows(counts)
 
 
-def event_name_key(name: Column) -> Column:
-    """Case-blind key of an event name: outer white space removed, lower case."""
-    return F.lower(F.regexp_replace(name, _WS_EDGES, ""))
-
-
 def funnel_overall_case_blind(ev: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """As :func:`funnel_overall`, grouping names by their case-blind key; keys equal to a
     stage name's key report under the stage name."""
-    key = event_name_key(F.col(spec.event))
+    key = spelling_key(F.col(spec.event))
     canon = None
     for s in spec.stages:
         canon = (F.when if canon is None else canon.when)(key == F.lit(s.event.lower()), F.lit(s.event))

@@ -13,12 +13,14 @@ the device and category pair.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.stages import is_stage
@@ -44,6 +46,10 @@ _CATEGORICAL = ["device_category"]
 SMOOTHING = 5.0
 FOLDS = 5
 
+# Penalty on the coefficients of numeric inputs. They only correct the rates of the keys,
+# so inputs without a clear signal leave the scores at those rates.
+NUMERIC_PENALTY = 0.1
+
 
 def _logit(p):
     clipped = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
@@ -97,17 +103,15 @@ def _fit_and_score(features: DataFrame, label: str, categorical: list[str], nume
     )
     is_train = F.col("session_date") < F.lit(scoring_start)
     encoded = _rate_features(filled, is_train, categorical)
-    inputs = [f"rate_{k}" for k in categorical] + numeric
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001,
-                               elasticNetParam=0.0, maxIter=100),
-        ]
-    )
-    model = pipeline.fit(encoded.filter(is_train))
-    scored = model.transform(encoded.filter(~is_train & F.col("session_date").isNotNull()))
-    return scored.select("session_id", vector_to_array("probability")[1].alias(out_col))
+    rates = [f"rate_{k}" for k in categorical]
+    if numeric:
+        encoded = encoded.withColumn("known", reduce(Column.__add__, map(F.col, rates)))
+        model = GeneralizedLinearRegression(family="binomial", offsetCol="known", regParam=NUMERIC_PENALTY, predictionCol=out_col)
+    else:
+        model = LogisticRegression(regParam=0.001, maxIter=100)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=numeric or rates, outputCol="features"), model])
+    scored = pipeline.fit(encoded.filter(is_train)).transform(encoded.filter(~is_train & F.col("session_date").isNotNull()))
+    return scored.select("session_id", (F.col(out_col) if numeric else vector_to_array("probability")[1]).alias(out_col))
 
 
 def conversion_propensity(st: DataFrame, scoring_start: dt.date = SCORING_START,
@@ -124,7 +128,7 @@ def checkout_features(st: DataFrame, ev: DataFrame, spec: FunnelSpec = DEFAULT_S
     events and stage events before it, minutes from start to it, and the checkout amount.
 
     Events at the instant of the checkout may follow it, so only the checkout itself counts
-    there; a purchase without a time never counts. The first checkout time is aggregated per session and joined back to the session's
+    there; events without a time may be later ones and never count. The first checkout time is aggregated per session and joined back to the session's
     events on the session key (adaptive execution splits a skewed session's partition).
     """
     checkout = spec.stages[-2]
@@ -133,8 +137,7 @@ def checkout_features(st: DataFrame, ev: DataFrame, spec: FunnelSpec = DEFAULT_S
         F.min(F.when(is_stage(spec, checkout), t)).alias("_first_checkout")
     ).filter(F.col("_first_checkout").isNotNull())
     is_first = is_stage(spec, checkout) & (t == F.col("_first_checkout"))
-    timeless = t.isNull() & ~F.coalesce(is_stage(spec, spec.last), F.lit(False))
-    upto = ev.join(first, spec.session).filter((t < F.col("_first_checkout")) | is_first | timeless)
+    upto = ev.join(first, spec.session).filter((t < F.col("_first_checkout")) | is_first)
     per_session = upto.groupBy(spec.session).agg(
         F.count(F.lit(1)).alias("events_to_checkout"),
         F.count_if(is_stage(spec, spec.stages[1])).alias("carts_to_checkout"),

@@ -6,11 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.functions.rounding import round_ratio
-
-
-def channel_key(channel: Column) -> Column:
-    """Channel text with outer white space removed, in lower case; NULL stays NULL."""
-    return F.lower(F.regexp_replace(channel, r"^\s+|\s+$", ""))
+from stageflow.functions.text import spelling_key
 
 
 def daily_channel_spend(spend: DataFrame) -> DataFrame:
@@ -25,7 +21,7 @@ def daily_channel_spend(spend: DataFrame) -> DataFrame:
         F.max("impressions").alias("impressions"),
         F.max("ad_clicks").alias("ad_clicks"),
     )
-    return per_campaign_day.groupBy("spend_date", channel_key(F.col("channel")).alias("channel")).agg(
+    return per_campaign_day.groupBy("spend_date", spelling_key(F.col("channel")).alias("channel")).agg(
         F.count(F.lit(1)).alias("campaigns"),
         F.sum("impressions").alias("impressions"),
         F.sum("ad_clicks").alias("ad_clicks"),
@@ -45,7 +41,7 @@ def channel_roi(st: DataFrame, daily_spend: DataFrame) -> DataFrame:
         .agg(F.sum("spend").cast("decimal(22,2)").alias("spend"))
     )
     sessions = (
-        st.select(channel_key(F.col("channel")).alias("channel"), "reached_purchase", "revenue")
+        st.select(spelling_key(F.col("channel")).alias("channel"), "reached_purchase", "revenue")
         .filter(F.col("channel").isNotNull())
         .groupBy("channel")
         .agg(

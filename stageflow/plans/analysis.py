@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stageflow.operators import approx, forecast, journeys, models, spend, stats, users
-from stageflow.plans.inputs import campaign_spend, sessions, typed_events
+from stageflow.operators import approx, campaigns, flows, forecast, journeys, models, segments, spend, stats, users
+from stageflow.plans.inputs import ad_touches, campaign_spend, sessions, typed_events
 
 
 def gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,35 @@ def weekly_visitor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.segment_pair_lift(sessions(spark, data_dir), "channel", "device")
+
+
+def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.campaign_roi(sessions(spark, data_dir), campaign_spend(spark, data_dir), ad_touches(spark, data_dir))
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.multi_touch_attribution(typed_events(spark, data_dir), ad_touches(spark, data_dir))
+
+
+def session_event_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.session_event_flow(typed_events(spark, data_dir))
+
+
+def custom_stage_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.stage_list_funnels(typed_events(spark, data_dir), flows.STAGE_LISTS)
+
+
+def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.category_cross_sell(typed_events(spark, data_dir))
+
+
+def funnel_by_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.funnel_by_first_touch(sessions(spark, data_dir))
+
+
+def clean_segment_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.clean_segment_findings(sessions(spark, data_dir))
+
+
+def conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.conversion_drivers(sessions(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stageflow.functions.sqltext import over_session_table, over_typed_events, round_ratio_sql
+from stageflow.functions.sqltext import over_session_table, over_typed_events, round_ratio_sql, spelling_key_sql
 
 GAP_SESSIONS_SQL = over_typed_events("""
 , e AS (
@@ -20,9 +20,9 @@ SELECT user_id, CAST(seq AS BIGINT) AS session_seq, min(event_time) AS session_s
 FROM s GROUP BY user_id, seq
 """)
 
-_SPEND_DAILY = r"""
+_SPEND_DAILY = f"""
 spend_daily AS (
-  SELECT spend_date, lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')) AS channel,
+  SELECT spend_date, {spelling_key_sql('channel')} AS channel,
          CAST(count(*) AS BIGINT) AS campaigns, CAST(sum(impressions) AS BIGINT) AS impressions,
          CAST(sum(ad_clicks) AS BIGINT) AS ad_clicks, CAST(sum(spend) AS DECIMAL(22,2)) AS spend
   FROM (SELECT campaign_id, spend_date, max(spend) AS spend, max(channel) AS channel,
@@ -33,11 +33,11 @@ spend_daily AS (
 
 DAILY_CHANNEL_SPEND_SQL = f"WITH {_SPEND_DAILY}\nSELECT * FROM spend_daily"
 
-CHANNEL_ROI_SQL = over_session_table(rf"""
+CHANNEL_ROI_SQL = over_session_table(f"""
 , {_SPEND_DAILY}
 , sp AS (SELECT channel, CAST(sum(spend) AS DECIMAL(22,2)) AS spend FROM spend_daily
          WHERE channel IS NOT NULL GROUP BY channel)
-, se AS (SELECT lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')) AS channel, count(*) AS sessions,
+, se AS (SELECT {spelling_key_sql('channel')} AS channel, count(*) AS sessions,
                 count_if(reached_purchase = 1) AS purchases, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue
          FROM session_table WHERE channel IS NOT NULL GROUP BY 1)
 SELECT coalesce(sp.channel, se.channel) AS channel, sp.spend,

@@ -14,7 +14,7 @@ from stageflow.operators.quality import deduplicate_events as dedupe
 from stageflow.operators.sessions import SESSION_TABLE_COLUMNS, session_table
 from stageflow.plans.inputs import late_raw_events, raw_events, typed_events
 from stageflow.sources.events import TYPED_COLUMNS, raw_digest, split_valid_events, type_events, type_events_keyed
-from stageflow.sources.raw import RAW_SCHEMA
+from stageflow.sources.raw import RAW_SCHEMA, read_raw_events
 from stageflow.sources.sinks import (
     export_csv,
     read_csv_export,
@@ -31,7 +31,14 @@ def store_typed_events(raw: DataFrame, target: str) -> None:
 
 def store_session_table(ev: DataFrame, target: str, furthest: str = "alphabetical") -> None:
     """Roll events up into the session table and store it partitioned by start date."""
-    replace_table(session_table(ev, furthest=furthest), target, partition_by=["session_date"])
+    write_sessions(session_table(ev, furthest=furthest), target)
+
+
+def write_sessions(st: DataFrame, target: str) -> None:
+    """Store session rows by start date. Rows of one date are brought together first, and a
+    date with many rows is split again, so the number of files follows the data and not the
+    number of tasks times dates."""
+    replace_table(st.hint("rebalance", "session_date"), target, partition_by=["session_date"])
 
 
 def read_session_table(spark: SparkSession, target: str) -> DataFrame:
@@ -46,6 +53,15 @@ def ingest_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
+def load_csv_extract(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load a folder of CSV files with header lines as the typed event table at ``target``.
+
+    The header lines of all files are checked first: a file without one of the ten columns
+    stops the load with that column's name, and the stored table stays as it was."""
+    store_typed_events(read_raw_events(spark, source, "csv"), target)
+    return read_table(spark, target)
+
+
 def build_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{run_dir(spark, 'sessions')}/session_table"
     store_session_table(typed_events(spark, data_dir), target)
@@ -89,7 +105,7 @@ def stage_new_rows(spark: SparkSession, delivery_raw: DataFrame, target: str, st
     """
     delivery = type_events_keyed(delivery_raw)
     held = keys_held_by(read_table(spark, target).select("raw_digest"), delivery, "raw_digest")
-    replace_table(delivery.join(held, "raw_digest", "left_anti"), staging)
+    replace_table(delivery.join(held, "raw_digest", "left_anti").select(delivery.columns), staging)
     return read_table(spark, staging)
 
 
@@ -145,7 +161,7 @@ def merge_sessions(spark: SparkSession, events_target: str, sessions_source: str
     events = read_table(spark, events_target).select(*TYPED_COLUMNS)
     recomputed = session_table(events.join(touched, "session_id", "left_semi"))
     kept = read_session_table(spark, sessions_source).join(touched, "session_id", "left_anti")
-    replace_table(kept.unionByName(recomputed), sessions_target, partition_by=["session_date"])
+    write_sessions(kept.unionByName(recomputed), sessions_target)
 
 
 def merge_late_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("funnel_raw", "funnel_raw_late", "funnel_stages", "campaign_spend")
+TABLES = ("funnel_raw", "funnel_raw_late", "funnel_stages", "campaign_spend", "ad_touches")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from table_checks import norm_rows
 
 from stageflow.functions.parsing import parse_event_time, parse_revenue
-from stageflow.operators.abandonment import abandonment_breakdown
+from stageflow.operators.abandonment import abandonment_breakdown, abandonment_by, dropoff_by
 from stageflow.operators.insights import kpi_summary
 from stageflow.operators.sessions import session_table
 from stageflow.operators.stats import bootstrap_gap_interval
@@ -58,7 +58,7 @@ def test_merge_that_stopped_after_the_append_is_mended_by_a_rerun(spark):
     assert norm_rows(got.collect()) == norm_rows(whole.select(*got.columns).collect())
 
 
-@pytest.mark.parametrize("count", [3, 5])
+@pytest.mark.parametrize("count", [2, 3, 5])
 def test_every_stage_of_a_funnel_is_reported(spark, count):
     stages = (*SHOP_STAGES, Stage(5, "Review", "review", "review"))[:count]
     spec = FunnelSpec(stages=stages)
@@ -66,6 +66,11 @@ def test_every_stage_of_a_funnel_is_reported(spark, count):
     kpis = kpi_summary(session_table(events, spec=spec), spec).first().asDict()
     assert [kpis[c] for c in list(kpis)[1:count + 1]] == list(range(count, 0, -1))
     assert kpis["conversion_pct"] == round(100 / count, 2)
+    reach = dropoff_by(events, ["device"], spec).first().asDict()
+    assert [reach[f"reached_{s.key}"] for s in stages[1:]] == list(range(count - 1, 0, -1))
+    assert reach[f"{stages[-2].key}_to_{stages[-1].key}_pct"] == 50
+    left = abandonment_by(events, "device", spec).first().asDict()
+    assert {k: v for k, v in left.items() if k.endswith("_abandonment")} == {f"{s.key}_abandonment": 1 for s in stages[min(1, count - 2):-1]}
     assert {r.abandonment_type: r.sessions for r in abandonment_breakdown(events, spec).collect()} == {
         **{f"Reached {a.event}, left before {b.event}": 1 for a, b in zip(stages, stages[1:])}, f"Completed {stages[-1].event}": 1}
 
