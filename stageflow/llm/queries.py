@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.llm import contamination, exact_duplicates, importance, language, language_model, licences, near_duplicates, packing
+from stageflow.llm import (
+    contamination,
+    exact_duplicates,
+    fill_in_middle,
+    importance,
+    language,
+    language_model,
+    licences,
+    near_duplicates,
+    packing,
+    similar_vectors,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +64,17 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of every document under a model learned from six sevenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return language_model.score_texts(_table(spark, data_dir, "documents").withColumn("held_out", held_out), "held_out")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every embedding."""
+    return similar_vectors.similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents rearranged for filling in the middle, with digests of the output and of
+    the text rebuilt from it."""
+    rows = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return rows.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
