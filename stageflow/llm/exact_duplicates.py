@@ -115,9 +115,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`duplicate_groups` keeps, with all their columns."""
-    groups = stored(_copy_groups(docs), "copy-groups").withColumnsRenamed({"text_sha256": "_sha", "keep_id": "_keep", "ties": "_ties"}).drop("group_size")
-    rows = docs.withColumn("_sha", F.sha2(normalised_text(F.col("text")), 256)).join(groups, "_sha", "left")
-    stay = rows.where(F.col("_ties").isNull() | F.col("doc_id").cast("long").eqNullSafe(F.col("_keep")))
-    single = stay.where("_ties is null or _ties = 1")
-    tied = stay.where("_ties > 1").dropDuplicates(["_sha"])
-    return single.unionByName(tied).select(docs.columns)
+    groups = stored(_copy_groups(docs), "copy-groups").drop("group_size")
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(normalised_text(F.col("text")), 256).alias("text_sha256")).join(groups, "text_sha256", "left")
+    stay = rows.where(F.col("ties").isNull() | F.col("row.doc_id").cast("long").eqNullSafe(F.col("keep_id")))
+    single = stay.where("ties is null or ties = 1")
+    tied = stay.where("ties > 1").dropDuplicates(["text_sha256"])
+    return single.unionByName(tied).select("row.*")

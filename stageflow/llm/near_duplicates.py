@@ -67,20 +67,20 @@ def _describe(words: int):
             for k, sets, sizes, nodes in _sets(batch.column("text"), words):
                 maps = _bitmaps(sets, sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(k, len(sets)), pa.array(nodes), pa.array(sizes), *map(pa.array, maps.T.copy()), pa.nulls(len(sets), pa.binary()), pa.nulls(len(sets), pa.binary())], _COLUMNS)
+                    [batch.column("doc_id").slice(k, len(sets)), batch.column("text_hash").slice(k, len(sets)), pa.array(nodes), pa.array(sizes), *map(pa.array, maps.T.copy()), pa.nulls(len(sets), pa.binary()), pa.nulls(len(sets), pa.binary())], _COLUMNS)
                 _, one = np.unique(nodes, return_index=True)
                 values, n = np.unique(np.concatenate([sets[i] for i in one]), return_counts=True)
                 often, counts = _add_counts(np.append(often, values[n > 1]), np.append(counts, n[n > 1]))
                 texts += len(sets)
         common = counts >= max(4, COMMON * texts)
-        lone = [pa.array([None], pa.int64())] * (_WORDS + 3)
+        lone = [pa.array([None], pa.int64())] * (_WORDS + 4)
         yield pa.RecordBatch.from_arrays([*lone, pa.array([often[common].tobytes()]), pa.array([counts[common].tobytes()])], _COLUMNS)
 
     return run
 
 
 _BITS = [f"bits{i}" for i in range(_WORDS)]
-_COLUMNS = ["doc_id", "node", "n_shingles", *_BITS, "common", "counts"]
+_COLUMNS = ["doc_id", "text_hash", "node", "n_shingles", *_BITS, "common", "counts"]
 _DESCRIBED = ", ".join(f"{c} long" for c in _COLUMNS[:-2]) + ", common binary, counts binary"
 
 
@@ -220,6 +220,13 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
 
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that may link by their sizes and bitmaps."""
+    x, y = nodes.alias("x"), nodes.alias("y")
+    met = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+    return met.where(_may_link(percent)).select("a", "b")
+
+
 def _stars(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Each set with the most typical of the sets it shares a prefix shingle with: the one
     with the largest part of its prefix shared."""
@@ -254,12 +261,17 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75, words: int = 5) -
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest ``doc_id`` of the class. A text that is NULL or has no words has no shingles and
     is its own class. A NULL ``doc_id`` never names a class of several ids. No rows give no rows."""
-    return _named_sets(docs, percent, words).drop("node")
+    return _named_texts(docs, percent, words).drop("text_hash")
+
+
+def _text_hash(docs: DataFrame) -> Column:
+    """Tells rows with the same id and different texts apart."""
+    return F.xxhash64(docs["text"].cast("string"))
 
 
-def _named_sets(docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """The rows of :func:`near_duplicate_classes` with the digest of each set as ``node``."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _named_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """The rows of :func:`near_duplicate_classes` with a hash of each text as ``text_hash``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _text_hash(docs).alias("text_hash"))
     described = stored(texts.mapInArrow(_describe(words), _DESCRIBED), "shingle-signatures")
     rows = described.where("node is not null")
     documents, shingles = rows.agg(F.count("node"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
@@ -275,7 +287,7 @@ def _named_sets(docs: DataFrame, percent: int, words: int) -> DataFrame:
     nodes = stored(rows.select("node", "n_shingles", *_BITS).join(close, "node").dropDuplicates(["node"]), "meeting-bitmaps")
     shared = stored(shared.join(close.select("node"), "node"), "close-shingles")
     sets = _wanted_sets(texts, nodes.select("node"), words)
-    links = _links(_stars(shared, nodes, percent), sets, percent)
+    links = _links(_possible(_stars(shared, nodes, percent), nodes, percent), sets, percent)
     more = _links(_tiles(shared, nodes, connected_components(links), percent), sets, percent)
     labels = connected_components(links.union(more))
 
@@ -283,22 +295,14 @@ def _named_sets(docs: DataFrame, percent: int, words: int) -> DataFrame:
     classes = stored(known.withColumn("component", F.coalesce("component", "node")), "classes")
     least = stored(classes.groupBy("component").agg(F.min("least").alias("component_id")), "class-names")
     named = stored(classes.join(least, "component").select("node", "component_id"), "named-sets")
-    linked = rows.where("n_shingles > 0").join(named, "node").select("doc_id", "n_shingles", "component_id", "node")
-    return linked.union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "node"))
-
-
-def _digest(words: int):
-    @F.arrow_udf(LongType())
-    def digest(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0, np.int64), *(nodes for *_, nodes in _sets(texts, words))]))
-
-    return digest
+    linked = rows.where("n_shingles > 0").join(named, "node").select("doc_id", "n_shingles", "component_id", "text_hash")
+    return linked.union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_hash"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     """The rows of ``docs`` that name their class, with all their columns: of each class of
     near-duplicates the smallest ``doc_id`` stays. Rows with a NULL id stay. Rows with the same
     id and different texts are judged each by its own text."""
-    others = _named_sets(docs, percent, words).where("doc_id <> component_id").select(F.col("doc_id").alias("_other"), F.col("node").alias("_set")).distinct()
-    named = docs.withColumn("_node", _digest(words)(F.col("text").cast("string")))
-    return named.join(stored(others, "near-duplicates"), (F.col("doc_id").cast("long") == F.col("_other")) & (F.col("_node") == F.col("_set")), "left_anti").drop("_node")
+    others = stored(_named_texts(docs, percent, words).where("doc_id <> component_id").select("doc_id", "text_hash").distinct(), "near-duplicates")
+    same = (docs["doc_id"].cast("long") == others["doc_id"]) & (_text_hash(docs) == others["text_hash"])
+    return docs.join(others, same, "left_anti")
