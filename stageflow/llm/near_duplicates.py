@@ -239,16 +239,21 @@ def _stars(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _tiles(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different components that share a prefix shingle and may link. Similar
-    sets are in the same band of sizes or in neighbouring ones, so each band is in two tiles."""
+    """Pairs of sets in different components that share enough prefix shingles and may link.
+    Similar sets are in the same band of sizes or in neighbouring ones, so each band is in two
+    tiles; a pair meets in that of its higher band. Prefixes are longer than needed by a
+    shingle for every ``_MORE``, so similar sets share one, and as many more as the smaller
+    set's prefix has: long texts with a few common passages never get as far as their sets."""
     placed = stored(shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled-keys")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100)).cast("long")
-    tiles = stored(placed.join(stored(apart, "open-keys"), "key").join(nodes, "node").withColumn("tile", F.explode(F.array(band, band + 1))), "tiles")
+    tiles = stored(placed.join(stored(apart, "open-keys"), "key").join(nodes, "node").withColumn("band", band).withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1))), "tiles")
     x, y = tiles.alias("x"), tiles.alias("y")
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.tile") == F.col("y.tile"))
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.tile") == F.col("y.tile")) & (F.col("x.tile") == F.greatest("x.band", "y.band"))
                  & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
-    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    smaller = F.least("x.n_shingles", "y.n_shingles").alias("smaller")
+    pairs = met.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), smaller).agg(F.count(F.lit(1)).alias("held"))
+    return pairs.where(F.col("held") > F.floor(F.col("smaller") / _MORE)).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
