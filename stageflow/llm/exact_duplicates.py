@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stageflow.llm.membership import may_hold
 from stageflow.llm.storage import stored
 from stageflow.operators.joins import keys_held_by
 
@@ -81,7 +82,7 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 def _copy_groups(docs: DataFrame) -> DataFrame:
     """A row for each text that occurs more than once: its SHA-256, ``keep_id``,
-    ``group_size`` and ``ties``, the rows that share both the text and ``keep_id``.
+    ``group_size``, ``fingerprint`` and ``ties``, the rows that share both the text and ``keep_id``.
 
     Only rows whose fingerprint repeats are read again with their text; grouping by the
     text itself compares the bytes, so a fingerprint two texts share joins nothing."""
@@ -89,11 +90,11 @@ def _copy_groups(docs: DataFrame) -> DataFrame:
     repeated = stored(repeated_fingerprints(marked.select("_print")).withColumnRenamed("fingerprint", "_print"), "repeated-fingerprints")
     same = keys_held_by(marked.select("doc_id", "_print", "_text"), repeated, "_print")
     by_id = (same.groupBy("_text", "doc_id").agg(F.count(F.lit(1)).alias("n"))
-             .select(F.sha2("_text", 256).alias("text_sha256"), "doc_id", "n"))
+             .select(F.sha2("_text", 256).alias("text_sha256"), F.xxhash64("_text").alias("fingerprint"), "doc_id", "n"))
     best = F.max(F.struct("doc_id", "n"))
-    return (by_id.groupBy("text_sha256").agg(best.alias("best"), F.sum("n").alias("group_size"))
+    return (by_id.groupBy("text_sha256").agg(best.alias("best"), F.sum("n").alias("group_size"), F.first("fingerprint").alias("fingerprint"))
             .where("group_size > 1")
-            .select("text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size", F.col("best.n").alias("ties")))
+            .select("text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size", F.col("best.n").alias("ties"), "fingerprint"))
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256`` of the normalised text. A NULL id is the smallest. Of rows that share
     both text and id exactly one is kept. No rows give no rows."""
-    groups = stored(_copy_groups(docs), "copy-groups").drop("ties")
+    groups = stored(_copy_groups(docs), "copy-groups").drop("ties", "fingerprint")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.sha2(normalised_text(F.col("text")), 256).alias("text_sha256"))
     alike = rows.groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("n")).join(groups, "text_sha256", "left")
     size = F.coalesce("group_size", F.lit(1).cast("long"))
@@ -114,10 +115,12 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`duplicate_groups` keeps, with all their columns."""
+    """The rows of ``docs`` that :func:`duplicate_groups` keeps, with all their columns. Only
+    rows whose text may have copies are joined with the groups."""
     groups = stored(_copy_groups(docs), "copy-groups").drop("group_size")
-    rows = docs.select(F.struct("*").alias("row"), F.sha2(normalised_text(F.col("text")), 256).alias("text_sha256")).join(groups, "text_sha256", "left")
+    copied = may_hold(groups.select("fingerprint"))(F.xxhash64(normalised_text(F.col("text"))))
+    rows = docs.where(copied).select(F.struct("*").alias("row"), F.sha2(normalised_text(F.col("text")), 256).alias("text_sha256")).join(groups, "text_sha256", "left")
     stay = rows.where(F.col("ties").isNull() | F.col("row.doc_id").cast("long").eqNullSafe(F.col("keep_id")))
     single = stay.where("ties is null or ties = 1")
     tied = stay.where("ties > 1").dropDuplicates(["text_sha256"])
-    return single.unionByName(tied).select("row.*")
+    return docs.where(~copied).union(single.unionByName(tied).select("row.*"))

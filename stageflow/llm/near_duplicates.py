@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType
 
 from stageflow.llm.components import connected_components
 from stageflow.llm.hashing import mix, shingle_sets
+from stageflow.llm.membership import may_hold
 from stageflow.llm.storage import stored
 
 #: Texts whose sets are in memory at once.
@@ -80,6 +81,8 @@ def _describe(words: int):
 
 
 _BITS = [f"bits{i}" for i in range(_WORDS)]
+#: The same bitmap laid over itself, for the many rows of tiles.
+_FOLDED = [f"folded{i}" for i in range(4)]
 _COLUMNS = ["doc_id", "text_hash", "node", "n_shingles", *_BITS, "common", "counts"]
 _DESCRIBED = ", ".join(f"{c} long" for c in _COLUMNS[:-2]) + ", common binary, counts binary"
 
@@ -209,11 +212,11 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(both.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b"), "links")
 
 
-def _may_link(percent: int) -> Column:
+def _may_link(percent: int, bits: list[str]) -> Column:
     """Whether sizes and bitmaps of ``x`` and ``y`` leave room for the wanted similarity: each
     bit that only one set has stands for a shingle that the other lacks."""
     def only(x: str, y: str) -> Column:
-        return reduce(Column.__add__, [F.bit_count(F.col(f"{x}.{c}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{c}")))) for c in _BITS])
+        return reduce(Column.__add__, [F.bit_count(F.col(f"{x}.{c}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{c}")))) for c in bits])
 
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
     most = F.least(n - only("x", "y"), m - only("y", "x"))
@@ -224,7 +227,7 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) that may link by their sizes and bitmaps."""
     x, y = nodes.alias("x"), nodes.alias("y")
     met = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
-    return met.where(_may_link(percent)).select("a", "b")
+    return met.where(_may_link(percent, _BITS)).select("a", "b")
 
 
 def _stars(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -247,10 +250,12 @@ def _tiles(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int)
     placed = stored(shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled-keys")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100)).cast("long")
-    tiles = stored(placed.join(stored(apart, "open-keys"), "key").join(nodes, "node").withColumn("band", band).withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1))), "tiles")
+    folded = [reduce(Column.bitwiseOR, [F.col(c) for c in _BITS[i::len(_FOLDED)]]).alias(name) for i, name in enumerate(_FOLDED)]
+    small = nodes.select("node", "n_shingles", *folded)
+    tiles = stored(placed.join(stored(apart, "open-keys"), "key").join(small, "node").withColumn("band", band).withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1))), "tiles")
     x, y = tiles.alias("x"), tiles.alias("y")
     met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.tile") == F.col("y.tile")) & (F.col("x.tile") == F.greatest("x.band", "y.band"))
-                 & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
+                 & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent, _FOLDED))
     smaller = F.least("x.n_shingles", "y.n_shingles").alias("smaller")
     pairs = met.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), smaller).agg(F.count(F.lit(1)).alias("held"))
     return pairs.where(F.col("held") > F.floor(F.col("smaller") / _MORE)).select("a", "b")
@@ -293,7 +298,7 @@ def _named_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
     shared = stored(shared.join(close.select("node"), "node"), "close-shingles")
     sets = _wanted_sets(texts, nodes.select("node"), words)
     links = _links(_possible(_stars(shared, nodes, percent), nodes, percent), sets, percent)
-    more = _links(_tiles(shared, nodes, connected_components(links), percent), sets, percent)
+    more = _links(_possible(_tiles(shared, nodes, connected_components(links), percent), nodes, percent), sets, percent)
     labels = connected_components(links.union(more))
 
     known = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(labels, "node", "left")
@@ -310,4 +315,5 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) ->
     id and different texts are judged each by its own text."""
     others = stored(_named_texts(docs, percent, words).where("doc_id <> component_id").select("doc_id", "text_hash").distinct(), "near-duplicates")
     same = (docs["doc_id"].cast("long") == others["doc_id"]) & (_text_hash(docs) == others["text_hash"])
-    return docs.join(others, same, "left_anti")
+    suspect = F.coalesce(may_hold(others.select("text_hash"))(_text_hash(docs)), F.lit(False))
+    return docs.where(~suspect).union(docs.where(suspect).join(others, same, "left_anti"))
