@@ -81,8 +81,6 @@ def _describe(words: int):
 
 
 _BITS = [f"bits{i}" for i in range(_WORDS)]
-#: The same bitmap laid over itself, for the many rows of tiles.
-_FOLDED = [f"folded{i}" for i in range(4)]
 _COLUMNS = ["doc_id", "text_hash", "node", "n_shingles", *_BITS, "common", "counts"]
 _DESCRIBED = ", ".join(f"{c} long" for c in _COLUMNS[:-2]) + ", common binary, counts binary"
 
@@ -212,11 +210,11 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(both.where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b"), "links")
 
 
-def _may_link(percent: int, bits: list[str]) -> Column:
+def _may_link(percent: int) -> Column:
     """Whether sizes and bitmaps of ``x`` and ``y`` leave room for the wanted similarity: each
     bit that only one set has stands for a shingle that the other lacks."""
     def only(x: str, y: str) -> Column:
-        return reduce(Column.__add__, [F.bit_count(F.col(f"{x}.{c}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{c}")))) for c in bits])
+        return reduce(Column.__add__, [F.bit_count(F.col(f"{x}.{c}").bitwiseAND(F.bitwise_not(F.col(f"{y}.{c}")))) for c in _BITS])
 
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
     most = F.least(n - only("x", "y"), m - only("y", "x"))
@@ -227,7 +225,7 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) that may link by their sizes and bitmaps."""
     x, y = nodes.alias("x"), nodes.alias("y")
     met = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
-    return met.where(_may_link(percent, _BITS)).select("a", "b")
+    return met.where(_may_link(percent)).select("a", "b")
 
 
 def _stars(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -241,6 +239,11 @@ def _stars(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("node").alias("a"), F.col("best.node").alias("b")).where("a <> b")
 
 
+def _least_shared(percent: int) -> Column:
+    """How many prefix shingles a set shares at least with any that is similar enough."""
+    return F.floor(F.ceil(F.col("n_shingles") * percent / 100) / _MORE) + 1
+
+
 def _tiles(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different components that share enough prefix shingles and may link.
     Similar sets are in the same band of sizes or in neighbouring ones, so each band is in two
@@ -249,13 +252,13 @@ def _tiles(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int)
     set's prefix has: long texts with a few common passages never get as far as their sets."""
     placed = stored(shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled-keys")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    met = stored(placed.join(stored(apart, "open-keys"), "key").select("key", "node", "component"), "open-shingles")
+    enough = met.groupBy("node").agg(F.count(F.lit(1)).alias("met")).join(nodes, "node").where(F.col("met") >= _least_shared(percent)).drop("met", "held")
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100)).cast("long")
-    folded = [reduce(Column.bitwiseOR, [F.col(c) for c in _BITS[i::len(_FOLDED)]]).alias(name) for i, name in enumerate(_FOLDED)]
-    small = nodes.select("node", "n_shingles", *folded)
-    tiles = stored(placed.join(stored(apart, "open-keys"), "key").join(small, "node").withColumn("band", band).withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1))), "tiles")
+    tiles = stored(met.join(enough, "node").withColumn("band", band).withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1))), "tiles")
     x, y = tiles.alias("x"), tiles.alias("y")
     met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.tile") == F.col("y.tile")) & (F.col("x.tile") == F.greatest("x.band", "y.band"))
-                 & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent, _FOLDED))
+                 & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
     smaller = F.least("x.n_shingles", "y.n_shingles").alias("smaller")
     pairs = met.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), smaller).agg(F.count(F.lit(1)).alias("held"))
     return pairs.where(F.col("held") > F.floor(F.col("smaller") / _MORE)).select("a", "b")
@@ -292,13 +295,12 @@ def _named_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
 
     held = shared.groupBy("node").agg(F.count("key").alias("held"))
     sizes = rows.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
-    least = F.floor(F.ceil(F.col("n_shingles") * percent / 100) / _MORE) + 1
-    close = stored(held.join(sizes, "node").where(F.col("held") >= least).select("node", "held"), "meeting-sets")
+    close = stored(held.join(sizes, "node").where(F.col("held") >= _least_shared(percent)).select("node", "held"), "meeting-sets")
     nodes = stored(rows.select("node", "n_shingles", *_BITS).join(close, "node").dropDuplicates(["node"]), "meeting-bitmaps")
     shared = stored(shared.join(close.select("node"), "node"), "close-shingles")
     sets = _wanted_sets(texts, nodes.select("node"), words)
     links = _links(_possible(_stars(shared, nodes, percent), nodes, percent), sets, percent)
-    more = _links(_possible(_tiles(shared, nodes, connected_components(links), percent), nodes, percent), sets, percent)
+    more = _links(_tiles(shared, nodes, connected_components(links), percent), sets, percent)
     labels = connected_components(links.union(more))
 
     known = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(labels, "node", "left")
