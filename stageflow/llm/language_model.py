@@ -1,12 +1,14 @@
-"""Log-probabilities of texts under a word n-gram model with backoff.
+"""Log-probabilities of texts under a word n-gram model, walked as a weighted automaton.
 
-After each word the next one has the share of its n-gram among those that begin with the same
-words, less a fixed discount; what the discounts leave goes to the context one word shorter,
-down to single words. Every n-gram of the training texts counts, however rare.
+The states are the n-grams that the training texts have, up to one word shorter than the model's
+order; a state stands for the last words read. It has an arc for every word that followed them,
+with that word's smoothed probability. For any other word the walk takes the state's failure
+arc, at its price, to the state without the oldest word.
 
-Counts never leave the executors. Texts are taken in chunks. A chunk sends its distinct
-n-grams, by the range of the hash of their context, to where they are counted over all chunks,
-and gets the sums back in the order it sent them.
+The whole automaton never has to be in one place. Texts are stored as tokens in chunks. Each
+chunk sends its distinct n-grams, by ranges of their hashes, to where they are counted over all
+chunks, gets the sums back in the order it sent them, and builds from these the part of the
+automaton that its own texts walk through.
 """
 
 from __future__ import annotations
@@ -23,15 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.llm.hashing import ngram_hashes, word_hashes
+from stageflow.llm.storage import stored
 
-DISCOUNT = 0.75
 ORDER = 3
+#: What single words give up to unknown ones, and a state seen once to the next shorter one.
+DISCOUNT = 0.75
+#: How the share that goes to the shorter state falls with the number of times a state was seen.
+DECAY = 0.1
 _END = np.uint64(0xE0D)
 _CHUNK_BYTES = 6 << 20
 _HELD = 1 << 21
-_BLOCK_BYTES = 8 << 20
-#: Bits that tell n-grams of one context apart.
-_LAST = np.uint64((1 << 40) - 1)
+_BLOCK_BYTES = 16 << 20
+#: N-grams are told apart by the upper 56 bits of their hashes.
+_SPARE_BITS = np.uint64(8)
+_LANE = 512
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,12 +57,6 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.slice(a, b - a)
 
 
-def _inside(bounds: np.ndarray, n: int) -> np.ndarray:
-    """Where a run of ``n`` tokens begins that stays in one text."""
-    ends = np.repeat(bounds[1:], np.diff(bounds))
-    return np.flatnonzero(np.arange(len(ends)) + n <= ends)
-
-
 def _add(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     unique, place = np.unique(values, return_inverse=True)
     return unique, np.bincount(place, counts, len(unique)).astype(np.int64)
@@ -74,150 +75,221 @@ def _unpressed(body: bytes, *kinds: type) -> list[np.ndarray]:
     return [np.ascontiguousarray(p.reshape(w, n).T).reshape(-1).view(k) for p, w, n, k in zip(parts, widths, lengths, kinds)]
 
 
-def _count_words(shift: np.uint64):
-    def rows(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        blocks, at = np.unique(words >> shift, return_index=True)
-        parts = zip(np.split(words, at[1:]), np.split(counts, at[1:])) if len(words) else []
-        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int64)), pa.array([_pressed(w, n) for w, n in parts], pa.binary())], ["block", "body"])
+@dataclass
+class _Texts:
+    """The texts of a chunk as tokens. ``held_out`` is 2 where it is NULL."""
+
+    ids: np.ndarray
+    valid: np.ndarray
+    held_out: np.ndarray
+    lengths: np.ndarray
+    words: np.ndarray
+    place: np.ndarray
+
+    @classmethod
+    def of(cls, chunk: pa.RecordBatch) -> _Texts:
+        tokens, bounds = _tokens(chunk.column("text"))
+        words, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        frequent = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(words), np.uint32)
+        rank[frequent] = np.arange(len(words))
+        ids = chunk.column("doc_id")
+        return cls(ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False),
+                   chunk.column("held_out").cast(pa.int8()).fill_null(2).to_numpy(), np.diff(bounds), words[frequent], rank[place])
+
+    @classmethod
+    def read(cls, body: bytes) -> _Texts:
+        return cls(*_unpressed(body, np.int64, np.bool_, np.int8, np.int64, np.uint64, np.uint32))
+
+    def pressed(self) -> bytes:
+        return _pressed(self.ids, self.valid, self.held_out, self.lengths, self.words, self.place)
+
+    def teaches(self) -> np.ndarray:
+        """Whether each token belongs to a training text."""
+        return np.repeat(self.held_out == 0, self.lengths)
+
+
+def _write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    name = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for chunk in _chunks(batch):
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array([name]), "body": pa.array([_Texts.of(chunk).pressed()], pa.binary())})
+            name += 1
+
+
+def _block_rows(shift: np.uint64, keys: np.ndarray, counts: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """Sorted keys, as differences, and their counts, cut where the bits above ``shift`` change."""
+    if not len(keys):
+        return [], []
+    blocks, at = np.unique(keys >> shift, return_index=True)
+    parts = zip(np.split(keys, at[1:]), np.split(counts, at[1:]))
+    return blocks.tolist(), [_pressed(np.diff(k, prepend=np.uint64(0)), c) for k, c in parts]
+
+
+def _read_block(bodies: list[bytes]) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """How many keys each part has, and all keys and counts on end."""
+    parts = [_unpressed(b, np.uint64, np.int64) for b in bodies]
+    return [len(k) for k, _ in parts], np.concatenate([np.cumsum(k, dtype=np.uint64) for k, _ in parts]), np.concatenate([c for _, c in parts])
+
 
+def _count_words(shift: np.uint64):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for chunk in _chunks(batch):
-                new, n = np.unique(_tokens(chunk.column("text"))[0], return_counts=True)
-                words, counts = _add(np.append(words, new), np.append(counts, n))
+            for body in batch.column("body"):
+                texts = _Texts.read(body.as_py())
+                new = np.bincount(texts.place, texts.teaches(), len(texts.words)).astype(np.int64)
+                words, counts = _add(np.append(words, texts.words[new > 0]), np.append(counts, new[new > 0]))
                 if len(words) > _HELD:
-                    yield rows(words, counts)
+                    yield _rows(*_block_rows(shift, words, counts))
                     words, counts = words[:0], counts[:0]
-        yield rows(words, counts)
+        yield _rows(*_block_rows(shift, words, counts))
 
     return run
 
 
 def _merge_words(group: pa.Table) -> pa.Table:
-    words, counts = (np.concatenate(c) for c in zip(*(_unpressed(b, np.uint64, np.int64) for b in group.column("body").to_pylist())))
-    return pa.table({"distinct": [len(np.unique(words))], "tokens": [int(counts.sum())], "texts": [int(counts[words == _END].sum())]})
-
-
-def _ngrams(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Of all runs of 2 to ``ORDER`` tokens, shorter ones first: the context (its only token or
-    its hash), the run's name after that context, and for each length where the runs end."""
-    heads, grams, ends = [], [], []
-    for n in range(2, ORDER + 1):
-        at = _inside(bounds, n)
-        heads.append(tokens[at] if n == 2 else ngram_hashes(tokens, n - 1)[at])
-        grams.append(ngram_hashes(tokens, n)[at] & _LAST)
-        ends.append(at + n - 1)
-    return np.concatenate(heads), np.concatenate(grams), ends
-
-
-def _distinct(heads: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct contexts, the number of distinct n-grams of each, these n-grams, and
-    the index among them of each one given."""
-    order = np.lexsort((grams, heads))
-    heads, grams = heads[order], grams[order]
-    first = np.ones(len(order), bool)
-    first[1:] = heads[1:] != heads[:-1]
-    new = first.copy()
-    new[1:] |= grams[1:] != grams[:-1]
-    place = np.empty(len(order), np.int64)
-    place[order] = np.cumsum(new) - 1
-    return heads[first], np.diff(np.append(np.flatnonzero(first[new]), new.sum())), grams[new], place
+    _, words, counts = _read_block(group.column("body").to_pylist())
+    return pa.table({"distinct": [len(np.unique(words))], "tokens": [int(counts.sum())]})
 
 
-_ROWS = "block long, chunk long, body binary"
-_TEXTS = (np.int64, np.bool_, np.int8, np.int64, np.uint64, np.uint32)
+@dataclass
+class _Ngrams:
+    """The distinct n-grams of a chunk's texts in the order of their keys: ``order``, the number
+    of words of each, and ``end``, where one such run of words ends. ``at[n, p]`` is the n-gram
+    of ``n`` words that ends at token ``p``."""
+
+    keys: np.ndarray
+    order: np.ndarray
+    end: np.ndarray
+    at: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: _Texts) -> _Ngrams:
+        tokens = texts.words[texts.place]
+        since = np.arange(len(tokens)) - np.repeat(np.cumsum(texts.lengths) - texts.lengths, texts.lengths)
+        ends = [np.flatnonzero(since >= n - 1) for n in range(1, ORDER + 1)]
+        keys = np.concatenate([ngram_hashes(tokens, n)[e - n + 1] if len(e) else tokens[:0] for n, e in enumerate(ends, 1)]) >> _SPARE_BITS
+        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        order, end = np.repeat(np.arange(1, ORDER + 1), [len(e) for e in ends]), np.concatenate(ends)
+        at = np.full((ORDER + 1, len(tokens)), -1, np.int32)
+        at[order, end] = place
+        return cls(keys, order[first], end[first], at, np.bincount(place, texts.teaches()[end], len(keys)).astype(np.int64))
+
+
+def _rows(blocks: list[int], bodies: list[bytes], chunk: int = 0) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"block": pa.array(blocks, pa.int64()), "chunk": pa.array([chunk] * len(blocks), pa.int64()), "body": pa.array(bodies, pa.binary())})
 
 
-def _rows(blocks: list[int], chunks: list[int], bodies: list[bytes]) -> dict[str, pa.Array]:
-    return {"block": pa.array(blocks, pa.int64()), "chunk": pa.array(chunks, pa.int64()), "body": pa.array(bodies, pa.binary())}
+_ROWS = "block long, chunk long, body binary"
 
 
 def _send_ngrams(shift: np.uint64):
-    """For each chunk a row with its texts as tokens, in a block of its own below 0, and one
-    for each range of contexts with the distinct n-grams and their counts in training texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for chunk in _chunks(batch):
-                tokens, bounds = _tokens(chunk.column("text"))
-                ids, held_out = chunk.column("doc_id"), chunk.column("held_out").cast(pa.int8()).fill_null(2).to_numpy()
-                words, place = np.unique(tokens, return_inverse=True)
-                texts = _pressed(ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), held_out, np.diff(bounds), words, place.astype(np.uint32))
-                yield pa.RecordBatch.from_pydict(_rows([~name], [name], [texts]))
-                heads, grams, ends = _ngrams(tokens, bounds)
-                teaches = np.repeat(held_out == 0, np.diff(bounds))[np.concatenate(ends)]
-                heads, sizes, grams, place = _distinct(heads, grams)
-                counts = np.bincount(place, teaches, len(grams)).astype(np.int64)
-                blocks, at = np.unique(heads >> shift, return_index=True)
-                cuts = np.append(0, np.cumsum(sizes))[at[1:]]
-                parts = zip(np.split(heads, at[1:]), np.split(sizes, at[1:]), np.split(grams, cuts), np.split(counts, cuts)) if len(heads) else []
-                bodies = [_pressed(np.diff(h, prepend=np.uint64(0)), s, g, c) for h, s, g, c in parts]
-                yield pa.RecordBatch.from_pydict(_rows(blocks.astype(np.int64), [name] * len(bodies), bodies))
-                name += 1
+            for chunk, body in zip(batch.column("chunk"), batch.column("body")):
+                grams = _Ngrams.of(_Texts.read(body.as_py()))
+                yield _rows(*_block_rows(shift - _SPARE_BITS, grams.keys, grams.counts), chunk.as_py())
 
     return run
 
 
 def _answer(group: pa.Table) -> pa.Table:
-    """For each chunk the counts of its n-grams in all training texts, and for their contexts
-    how often they go on and with how many different words."""
-    if group.column("block")[0].as_py() < 0:
-        return group
-    sent = [_unpressed(b, np.uint64, np.int64, np.uint64, np.int64) for b in group.column("body").to_pylist()]
-    heads = np.concatenate([np.repeat(np.cumsum(h, dtype=np.uint64), s) for h, s, _, _ in sent])
-    _, sizes, grams, place = _distinct(heads, np.concatenate([g for _, _, g, _ in sent]))
-    counts = np.bincount(place, np.concatenate([c for *_, c in sent]), len(grams)).astype(np.int64)
-    begins = np.cumsum(sizes) - sizes
-    total, kinds = np.add.reduceat(counts, begins), np.add.reduceat((counts > 0).astype(np.int64), begins)
-    context, bodies, a = np.repeat(np.arange(len(sizes)), sizes), [], 0
-    for _, s, g, _ in sent:
-        mine = place[a:a + len(g)]
-        known = context[mine[np.cumsum(s) - s]]
-        bodies.append(_pressed(counts[mine], total[known], kinds[known]))
-        a += len(g)
-    return pa.table(_rows(group.column("block").to_pylist(), group.column("chunk").to_pylist(), bodies))
-
-
-@dataclass
-class Chances:
-    """Probabilities of single words from their counts. All unknown words are one more word."""
-
-    tokens: int
-    distinct: int
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
-
-    def own(self, counts: np.ndarray) -> np.ndarray:
-        unknown = DISCOUNT * self.distinct / self.tokens if self.tokens else 1.0
-        return np.log10(np.where(counts > 0, (counts - DISCOUNT) / max(self.tokens, 1), unknown))
-
-
-def _score_chunk(chances: Chances, ends_known: int):
-    def run(group: pa.Table) -> pa.Table:
-        texts, *answers = (body for _, body in sorted(zip(group.column("block").to_pylist(), group.column("body").to_pylist())))
-        ids, valid, held_out, lengths, words, place = _unpressed(texts, *_TEXTS)
-        tokens, bounds = words[place], np.append(0, np.cumsum(lengths))
-        heads, grams, ends = _ngrams(tokens, bounds)
-        _, sizes, _, place = _distinct(heads, grams)
-        found = [_unpressed(b, np.int64, np.int64, np.int64) for b in answers] or [[np.zeros(0, np.int64)] * 3]
-        counts, total, kinds = (np.concatenate(c) for c in zip(*found))
-        context = np.repeat(np.arange(len(sizes)), sizes)[place]
-        counts, total, kinds = counts[place], total[context], kinds[context]
-
-        single = np.full(len(tokens), ends_known)
-        single[ends[0] - 1] = total[:len(ends[0])]
-        chance, a = 10.0 ** chances.own(single), 0
-        for at in ends:
-            n, all_, more = (x[a:a + len(at)] for x in (counts, total, kinds))
-            longer = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * more * chance[at]) / np.maximum(all_, 1)
-            chance[at] = np.where(all_ > 0, longer, chance[at])
-            a += len(at)
-        which = np.repeat(np.arange(len(lengths)), lengths)
-        base, score = (np.bincount(which, x, len(lengths)) for x in (chances.base(single), np.log10(np.minimum(chance, 1))))
-        return pa.table({"doc_id": pa.array(ids, mask=~valid), "held_out": pa.array(held_out == 1, mask=held_out == 2), "n_tokens": lengths,
-                         "n_known": np.bincount(which, single > 0, len(lengths)).astype(np.int64), "base_score": base, "score": score})
+    """For each chunk the counts of its n-grams in all training texts."""
+    sizes, keys, counts = _read_block(group.column("body").to_pylist())
+    unique, place = np.unique(keys, return_inverse=True)
+    sums = np.bincount(place, counts, len(unique)).astype(np.int64)[place]
+    bodies = [_pressed(part) for part in np.split(sums, np.cumsum(sizes)[:-1])]
+    return pa.table({"block": group.column("block"), "chunk": group.column("chunk"), "body": pa.array(bodies, pa.binary())})
+
+
+def failure_share(counts: np.ndarray) -> np.ndarray:
+    """How much of the probability after n-grams with these counts goes to the state without
+    their oldest word: all of it where they never occur."""
+    return np.where(counts > 0, DISCOUNT * np.maximum(counts, 1.0) ** -DECAY, 1.0)
+
+
+def word_chances(counts: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
+    """Probabilities of single words by their counts; a count of 0 is that of all unknown words."""
+    return np.where(counts > 0, counts - DISCOUNT, DISCOUNT * distinct) / tokens if tokens else np.ones(len(counts))
+
+
+class Automaton:
+    """The states and arcs that the texts of one chunk can reach. State 0 has read nothing; the
+    others are n-grams by their index plus one, and words go by the index of their single-word
+    n-gram. ``counts`` are those in all training texts, which have ``tokens`` tokens and
+    ``distinct`` different ones; all words that they lack are one more word."""
+
+    def __init__(self, grams: _Ngrams, counts: np.ndarray, tokens: int, distinct: int):
+        shorter = np.where(grams.order > 1, grams.at[grams.order - 1, grams.end], -1)
+        before = np.where(grams.order > 1, grams.at[grams.order - 1, grams.end - 1], -1)
+        chance = word_chances(counts, tokens, distinct)
+        for n in range(2, ORDER + 1):
+            g = np.flatnonzero(grams.order == n)
+            seen = counts[before[g]]
+            share = failure_share(seen)
+            chance[g] = (1 - share) * counts[g] / np.maximum(seen, 1) + share * chance[shorter[g]]
+        self.unknown = math.log10(word_chances(np.zeros(1), tokens, distinct)[0])
+        self.failure = np.append(0, shorter + 1)
+        self.price = np.append(0.0, np.log10(failure_share(counts)))
+        arcs = np.flatnonzero(counts > 0)
+        keys = self._arc(before[arcs] + 1, grams.at[1, grams.end[arcs]])
+        arcs = arcs[np.argsort(keys)]
+        self.arcs = np.append(np.sort(keys), np.iinfo(np.int64).max)
+        self.weight = np.append(np.log10(chance[arcs]), 0.0)
+        self.target = np.append(np.where(grams.order[arcs] < ORDER, arcs, shorter[arcs]) + 1, 0)
+
+    @staticmethod
+    def _arc(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return (states.astype(np.int64) << 32) | words
+
+    def read(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after one more word each, and the log10 probabilities of these words."""
+        states, score, left = states.copy(), np.zeros(len(states)), np.arange(len(states))
+        while len(left):
+            key = self._arc(states[left], words[left])
+            arc = np.searchsorted(self.arcs, key)
+            known = self.arcs[arc] == key
+            score[left[known]] += self.weight[arc[known]]
+            stuck, states[left[known]] = left[~known], self.target[arc[known]]
+            score[stuck] += np.where(states[stuck] > 0, self.price[states[stuck]], self.unknown)
+            left = stuck[states[stuck] > 0]
+            states[stuck] = self.failure[states[stuck]]
+        return states, score
+
+    def walk(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The log10 probability of every word, read from left to right; a text begins where
+        ``begins`` is true. Lanes of equal length are read side by side. A state depends on no
+        more than the last words, so each lane first reads those before it."""
+        lead = ORDER - 1
+        lanes = -(-len(words) // _LANE)
+        padded = np.zeros((2, lead + lanes * _LANE), np.int64)
+        padded[:, lead:lead + len(words)] = words, begins
+        scores, starts, states = np.zeros((lanes, _LANE)), np.arange(lanes) * _LANE, np.zeros(lanes, np.int64)
+        for step in range(-lead, _LANE):
+            word, new = padded[:, starts + step + lead]
+            states, score = self.read(np.where(new, 0, states), word)
+            if step >= 0:
+                scores[:, step] = score
+        return scores.reshape(-1)[:len(words)]
+
+
+def _score_chunk(tokens: int, distinct: int):
+    def run(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _Texts.read(chunks.column("body")[0].as_py())
+        grams = _Ngrams.of(texts)
+        bodies = [body for _, body in sorted(zip(answers.column("block").to_pylist(), answers.column("body").to_pylist()))]
+        counts = np.concatenate([_unpressed(body, np.int64)[0] for body in bodies])
+        words = grams.at[1]
+        begins = np.zeros(len(words), bool)
+        begins[np.cumsum(texts.lengths) - texts.lengths] = True
+        scores = Automaton(grams, counts, tokens, distinct).walk(words, begins)
+        which = np.repeat(np.arange(len(texts.lengths)), texts.lengths)
+        known, base, score = (np.bincount(which, x, len(texts.lengths)) for x in (
+            counts[words] > 0, np.log10((counts[words] + 1) / (tokens + distinct + 1)), scores))
+        return pa.table({"doc_id": pa.array(texts.ids, mask=~texts.valid), "held_out": pa.array(texts.held_out == 1, mask=texts.held_out == 2),
+                         "n_tokens": texts.lengths, "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
     return run
 
@@ -231,15 +303,15 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     ``base_score`` (the log10 probability by add-one counts of single words) and ``score`` (the
     model's). Without training texts every probability is 1. No rows give no rows.
 
-    All n-grams of up to ``ORDER`` words count. Each chunk of texts sends every distinct one
-    once, so that a frequent n-gram makes no task larger than the number of chunks does."""
+    All n-grams of up to ``ORDER`` words count, however rare. Each chunk of texts sends every
+    distinct one once, so a frequent n-gram makes no task larger than the number of chunks does."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(held_out).alias("held_out"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
     shift = np.uint64(64 - max(6, math.ceil(math.log2(1 + size / _BLOCK_BYTES))))
-    counted = texts.where(~F.col("held_out")).select("text").mapInArrow(_count_words(shift), "block long, body binary").groupBy("block").applyInArrow(
-        _merge_words, "distinct long, tokens long, texts long")
-    distinct, tokens, ends = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in counted.columns]).first()
-    answered = texts.mapInArrow(_send_ngrams(shift), _ROWS).groupBy("block").applyInArrow(_answer, _ROWS)
-    scored = answered.groupBy("chunk").applyInArrow(
-        _score_chunk(Chances(tokens, distinct), ends), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    chunks = stored(texts.mapInArrow(_write_chunks, "chunk long, body binary"), "token-chunks")
+    counted = chunks.mapInArrow(_count_words(shift), _ROWS).groupBy("block").applyInArrow(_merge_words, "distinct long, tokens long")
+    distinct, tokens = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in counted.columns]).first()
+    answers = chunks.mapInArrow(_send_ngrams(shift), _ROWS).groupBy("block").applyInArrow(_answer, _ROWS)
+    scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _score_chunk(tokens, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -84,9 +84,9 @@ def test_scores_count_every_ngram_however_rare(make_docs):
     def chance(gram):
         if len(gram) == 1:
             return (counts[gram] - 0.75 if counts[gram] else 0.75 * distinct) / total
-        after = [n for g, n in counts.items() if len(g) == len(gram) and g[:-1] == gram[:-1]]
-        shorter = chance(gram[1:])
-        return (max(counts[gram] - 0.75, 0) + 0.75 * len(after) * shorter) / sum(after) if after else shorter
+        seen, shorter = counts[gram[:-1]], chance(gram[1:])
+        share = 0.75 * seen ** -0.1 if seen else 1
+        return (1 - share) * counts[gram] / max(seen, 1) + share * shorter
 
     got = {r.doc_id: r.score for r in score_texts(make_docs(rows).withColumn("later", F.col("doc_id") % 4 == 0), "later").collect()}
     for i, text in rows:
@@ -108,12 +108,44 @@ def test_scores_do_not_depend_on_how_texts_are_batched(spark, make_docs):
     assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in range(90))
 
 
+def _automaton(texts):
+    """The automaton that learns from these texts, and the number of each of their words."""
+    import numpy as np
+    import pyarrow as pa
+
+    from stageflow.llm import language_model as model
+
+    chunk = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "held_out": pa.array([False] * len(texts)), "text": texts})
+    read = model._Texts.of(chunk)
+    grams = model._Ngrams.of(read)
+    distinct = int((grams.order == 1).sum())
+    return model.Automaton(grams, grams.counts, int(read.lengths.sum()), distinct), np.flatnonzero(grams.order == 1), grams
+
+
 def test_next_word_chances_add_up_to_one():
-    """Over all words and the unknown one, after every state, with hand-made counts."""
+    """Over all words and the unknown one, after every state that a text can go on from."""
     import numpy as np
 
-    from stageflow.llm.language_model import Chances
+    automaton, words, grams = _automaton(["a b a c", "b a b", "c a b a a"])
+    ends = {g for g in range(len(grams.keys)) if grams.end[g] in (4, 8, 14)}
+    states = [0] + [g + 1 for g in np.flatnonzero(grams.order < 3) if g not in ends]
+    everything = np.append(words, len(grams.keys) + 5)
+    for state in states:
+        _, scores = automaton.read(np.full(len(everything), state), everything)
+        assert math.isclose((10.0 ** scores).sum(), 1), state
+
+
+def test_a_failure_leads_to_the_state_without_the_oldest_word():
+    """By hand: "a b" is followed by "c" alone, so "d" is read from the state "b"."""
+    import numpy as np
 
-    counts = np.array([5, 3, 1, 1, 0])
-    assert math.isclose((10.0 ** Chances(10, 4).own(counts)).sum(), 1)
-    assert math.isclose((10.0 ** Chances(10, 4).base(counts)).sum(), 1)
+    automaton, _, grams = _automaton(["a b c", "b d"])
+    state, number = np.zeros(1, np.int64), lambda p: np.array([grams.at[1, p]])
+    for place in (0, 1):
+        state, _ = automaton.read(state, number(place))
+    assert state[0] == grams.at[2, 1] + 1
+    state, score = automaton.read(state, number(5))
+    assert state[0] == grams.at[2, 5] + 1
+    single = (1 - 0.75) / 7
+    from_b = (1 - 0.75 * 2 ** -0.1) * 1 / 2 + 0.75 * 2 ** -0.1 * single
+    assert math.isclose(10 ** score[0], 0.75 * from_b)
