@@ -32,12 +32,12 @@ ORDER = 3
 DISCOUNT = 0.75
 #: How the share that goes to the shorter state falls with the number of times a state was seen.
 DECAY = 0.1
-_END = np.uint64(0xE0D)
-_CHUNK_BYTES = 6 << 20
+_END = np.uint64(0xE0D00)
+_CHUNK_BYTES = 8 << 20
 _HELD = 1 << 21
 _BLOCK_BYTES = 16 << 20
-#: N-grams are told apart by the upper 56 bits of their hashes.
-_SPARE_BITS = np.uint64(8)
+#: The lowest byte of a word's hash is left out, which makes stored words smaller.
+_WORD_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 _LANE = 512
 
 
@@ -45,7 +45,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words with an end after each text, and where each text begins (one
     more at the end)."""
     words, bounds = word_hashes(texts)
-    return np.insert(words, bounds[1:], _END), bounds + np.arange(len(bounds))
+    return np.insert(words & _WORD_BITS, bounds[1:], _END), bounds + np.arange(len(bounds))
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -153,29 +153,29 @@ def _merge_words(group: pa.Table) -> pa.Table:
     return pa.table({"distinct": [len(np.unique(words))], "tokens": [int(counts.sum())]})
 
 
-@dataclass
-class _Ngrams:
-    """The distinct n-grams of a chunk's texts in the order of their keys: ``order``, the number
-    of words of each, and ``end``, where one such run of words ends. ``at[n, p]`` is the n-gram
-    of ``n`` words that ends at token ``p``."""
+def key_bits(size: int) -> int:
+    """How many bits of their hashes tell n-grams apart in ``size`` bytes of text: so many that
+    one which no text has is taken for another with a chance of less than one in 500."""
+    return min(63, max(48, 8 + math.ceil(math.log2(1 + size))))
 
-    keys: np.ndarray
-    order: np.ndarray
-    end: np.ndarray
-    at: np.ndarray
-    counts: np.ndarray
 
-    @classmethod
-    def of(cls, texts: _Texts) -> _Ngrams:
-        tokens = texts.words[texts.place]
-        since = np.arange(len(tokens)) - np.repeat(np.cumsum(texts.lengths) - texts.lengths, texts.lengths)
-        ends = [np.flatnonzero(since >= n - 1) for n in range(1, ORDER + 1)]
-        keys = np.concatenate([ngram_hashes(tokens, n)[e - n + 1] if len(e) else tokens[:0] for n, e in enumerate(ends, 1)]) >> _SPARE_BITS
-        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        order, end = np.repeat(np.arange(1, ORDER + 1), [len(e) for e in ends]), np.concatenate(ends)
-        at = np.full((ORDER + 1, len(tokens)), -1, np.int32)
-        at[order, end] = place
-        return cls(keys, order[first], end[first], at, np.bincount(place, texts.teaches()[end], len(keys)).astype(np.int64))
+def _runs(texts: _Texts, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The keys of all runs of 1 to ``ORDER`` words, shorter ones first, and for each number of
+    words where the runs end."""
+    tokens = texts.words[texts.place]
+    since = np.arange(len(tokens)) - np.repeat(np.cumsum(texts.lengths) - texts.lengths, texts.lengths)
+    ends = [np.flatnonzero(since >= n - 1) for n in range(1, ORDER + 1)]
+    keys = [ngram_hashes(tokens, n)[e - n + 1] if len(e) else tokens[:0] for n, e in enumerate(ends, 1)]
+    return np.concatenate(keys) >> np.uint64(64 - bits), ends
+
+
+def _distinct_runs(texts: _Texts, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and how often training texts have them. The lowest bit of the
+    sorted values says whether a training text has the run."""
+    keys, ends = _runs(texts, bits)
+    marked = np.sort((keys << np.uint64(1)) | texts.teaches()[np.concatenate(ends)])
+    first = np.flatnonzero(np.diff(marked >> np.uint64(1), prepend=np.uint64(1 << 63)))
+    return marked[first] >> np.uint64(1), np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first)
 
 
 def _rows(blocks: list[int], bodies: list[bytes], chunk: int = 0) -> pa.RecordBatch:
@@ -185,12 +185,11 @@ def _rows(blocks: list[int], bodies: list[bytes], chunk: int = 0) -> pa.RecordBa
 _ROWS = "block long, chunk long, body binary"
 
 
-def _send_ngrams(shift: np.uint64):
+def _send_ngrams(shift: np.uint64, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, body in zip(batch.column("chunk"), batch.column("body")):
-                grams = _Ngrams.of(_Texts.read(body.as_py()))
-                yield _rows(*_block_rows(shift - _SPARE_BITS, grams.keys, grams.counts), chunk.as_py())
+                yield _rows(*_block_rows(shift - np.uint64(64 - bits), *_distinct_runs(_Texts.read(body.as_py()), bits)), chunk.as_py())
 
     return run
 
@@ -216,78 +215,72 @@ def word_chances(counts: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
 
 
 class Automaton:
-    """The states and arcs that the texts of one chunk can reach. State 0 has read nothing; the
-    others are n-grams by their index plus one, and words go by the index of their single-word
-    n-gram. ``counts`` are those in all training texts, which have ``tokens`` tokens and
-    ``distinct`` different ones; all words that they lack are one more word."""
-
-    def __init__(self, grams: _Ngrams, counts: np.ndarray, tokens: int, distinct: int):
-        shorter = np.where(grams.order > 1, grams.at[grams.order - 1, grams.end], -1)
-        before = np.where(grams.order > 1, grams.at[grams.order - 1, grams.end - 1], -1)
-        chance = word_chances(counts, tokens, distinct)
-        for n in range(2, ORDER + 1):
-            g = np.flatnonzero(grams.order == n)
-            seen = counts[before[g]]
-            share = failure_share(seen)
-            chance[g] = (1 - share) * counts[g] / np.maximum(seen, 1) + share * chance[shorter[g]]
-        self.unknown = math.log10(word_chances(np.zeros(1), tokens, distinct)[0])
-        self.failure = np.append(0, shorter + 1)
-        self.price = np.append(0.0, np.log10(failure_share(counts)))
-        arcs = np.flatnonzero(counts > 0)
-        keys = self._arc(before[arcs] + 1, grams.at[1, grams.end[arcs]])
-        arcs = arcs[np.argsort(keys)]
-        self.arcs = np.append(np.sort(keys), np.iinfo(np.int64).max)
-        self.weight = np.append(np.log10(chance[arcs]), 0.0)
-        self.target = np.append(np.where(grams.order[arcs] < ORDER, arcs, shorter[arcs]) + 1, 0)
-
-    @staticmethod
-    def _arc(states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return (states.astype(np.int64) << 32) | words
-
-    def read(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The states after one more word each, and the log10 probabilities of these words."""
+    """The states and arcs that the texts of one chunk can reach.
+
+    ``counts`` has, in the order of their keys, how often all training texts have each distinct
+    n-gram of the chunk; they have ``tokens`` tokens and ``distinct`` different ones, and all
+    words that they lack are one more word. An n-gram goes by its index there: as an arc, it is
+    its last word read after the others; as a state, its words are those read last. State -1 has
+    read nothing. ``at[n, p]`` is the n-gram of ``n`` words that ends at token ``p``."""
+
+    def __init__(self, texts: _Texts, bits: int, counts: np.ndarray, tokens: int, distinct: int):
+        keys, ends = _runs(texts, bits)
+        order, end = np.repeat(np.arange(1, ORDER + 1, dtype=np.int32), [len(e) for e in ends]), np.concatenate(ends)
+        place = np.unique(keys, return_inverse=True)[1].astype(np.int32)
+        self.at = np.full((ORDER + 1, len(texts.place)), -1, np.int32)
+        self.at[order, end] = place
+        self.begins = np.zeros(len(texts.place), bool)
+        self.begins[np.cumsum(texts.lengths) - texts.lengths] = True
+        self.known = counts > 0
+        self.length = np.zeros(len(counts) + 1, np.int32)
+        self.length[place] = order
+        shorter, chance = np.full(len(counts) + 1, -1, np.int32), word_chances(counts, tokens, distinct)
+        for n, e in enumerate(ends[1:], 2):
+            gram, before = self.at[n, e], self.at[n - 1, e - 1]
+            shorter[gram] = self.at[n - 1, e]
+            share = failure_share(counts[before])
+            chance[gram] = (1 - share) * counts[gram] / np.maximum(counts[before], 1) + share * chance[shorter[gram]]
+        self.failure, self.weight = shorter, np.log10(chance)
+        self.price = np.append(np.log10(failure_share(counts)), math.log10(word_chances(np.zeros(1), tokens, distinct)[0]))
+        self.target = np.where(self.length < ORDER, np.arange(len(shorter), dtype=np.int32), shorter)
+
+    def read(self, states: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after reading the tokens at ``places``, and the log10 probabilities of these."""
         states, score, left = states.copy(), np.zeros(len(states)), np.arange(len(states))
         while len(left):
-            key = self._arc(states[left], words[left])
-            arc = np.searchsorted(self.arcs, key)
-            known = self.arcs[arc] == key
-            score[left[known]] += self.weight[arc[known]]
-            stuck, states[left[known]] = left[~known], self.target[arc[known]]
-            score[stuck] += np.where(states[stuck] > 0, self.price[states[stuck]], self.unknown)
-            left = stuck[states[stuck] > 0]
-            states[stuck] = self.failure[states[stuck]]
+            now = states[left]
+            arc = self.at[self.length[now] + 1, places[left]]
+            known = self.known[arc]
+            score[left] += np.where(known, self.weight[arc], self.price[now])
+            states[left] = np.where(known, self.target[arc], self.failure[now])
+            left = left[~known & (now >= 0)]
         return states, score
 
-    def walk(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """The log10 probability of every word, read from left to right; a text begins where
-        ``begins`` is true. Lanes of equal length are read side by side. A state depends on no
-        more than the last words, so each lane first reads those before it."""
-        lead = ORDER - 1
-        lanes = -(-len(words) // _LANE)
-        padded = np.zeros((2, lead + lanes * _LANE), np.int64)
-        padded[:, lead:lead + len(words)] = words, begins
-        scores, starts, states = np.zeros((lanes, _LANE)), np.arange(lanes) * _LANE, np.zeros(lanes, np.int64)
-        for step in range(-lead, _LANE):
-            word, new = padded[:, starts + step + lead]
-            states, score = self.read(np.where(new, 0, states), word)
+    def walk(self) -> np.ndarray:
+        """The log10 probability of every token, read from left to right; each text begins at
+        state -1. Lanes of equal length are read side by side. A state depends on no more than
+        the last words, so each lane first reads those before it."""
+        size = len(self.begins)
+        starts = np.arange(0, size, _LANE)
+        scores, states = np.zeros((len(starts), _LANE)), np.full(len(starts), -1, np.int32)
+        for step in range(1 - ORDER, _LANE):
+            places = np.clip(starts + step, 0, size - 1)
+            states, score = self.read(np.where(self.begins[places], -1, states), places)
             if step >= 0:
                 scores[:, step] = score
-        return scores.reshape(-1)[:len(words)]
+        return scores.reshape(-1)[:size]
 
 
-def _score_chunk(tokens: int, distinct: int):
+def _score_chunk(bits: int, tokens: int, distinct: int):
     def run(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _Texts.read(chunks.column("body")[0].as_py())
-        grams = _Ngrams.of(texts)
         bodies = [body for _, body in sorted(zip(answers.column("block").to_pylist(), answers.column("body").to_pylist()))]
         counts = np.concatenate([_unpressed(body, np.int64)[0] for body in bodies])
-        words = grams.at[1]
-        begins = np.zeros(len(words), bool)
-        begins[np.cumsum(texts.lengths) - texts.lengths] = True
-        scores = Automaton(grams, counts, tokens, distinct).walk(words, begins)
+        automaton = Automaton(texts, bits, counts, tokens, distinct)
+        single = counts[automaton.at[1]]
         which = np.repeat(np.arange(len(texts.lengths)), texts.lengths)
         known, base, score = (np.bincount(which, x, len(texts.lengths)) for x in (
-            counts[words] > 0, np.log10((counts[words] + 1) / (tokens + distinct + 1)), scores))
+            single > 0, np.log10((single + 1) / (tokens + distinct + 1)), automaton.walk()))
         return pa.table({"doc_id": pa.array(texts.ids, mask=~texts.valid), "held_out": pa.array(texts.held_out == 1, mask=texts.held_out == 2),
                          "n_tokens": texts.lengths, "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
@@ -308,10 +301,11 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(held_out).alias("held_out"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
     shift = np.uint64(64 - max(6, math.ceil(math.log2(1 + size / _BLOCK_BYTES))))
+    bits = key_bits(size)
     chunks = stored(texts.mapInArrow(_write_chunks, "chunk long, body binary"), "token-chunks")
     counted = chunks.mapInArrow(_count_words(shift), _ROWS).groupBy("block").applyInArrow(_merge_words, "distinct long, tokens long")
     distinct, tokens = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in counted.columns]).first()
-    answers = chunks.mapInArrow(_send_ngrams(shift), _ROWS).groupBy("block").applyInArrow(_answer, _ROWS)
+    answers = chunks.mapInArrow(_send_ngrams(shift, bits), _ROWS).groupBy("block").applyInArrow(_answer, _ROWS)
     scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _score_chunk(tokens, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        _score_chunk(bits, tokens, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -108,44 +108,40 @@ def test_scores_do_not_depend_on_how_texts_are_batched(spark, make_docs):
     assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in range(90))
 
 
-def _automaton(texts):
-    """The automaton that learns from these texts, and the number of each of their words."""
+def _automaton(learned, read=()):
+    """The automaton of texts of which the first ones are learned from."""
     import numpy as np
     import pyarrow as pa
 
     from stageflow.llm import language_model as model
 
-    chunk = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "held_out": pa.array([False] * len(texts)), "text": texts})
-    read = model._Texts.of(chunk)
-    grams = model._Ngrams.of(read)
-    distinct = int((grams.order == 1).sum())
-    return model.Automaton(grams, grams.counts, int(read.lengths.sum()), distinct), np.flatnonzero(grams.order == 1), grams
+    texts = [*learned, *read]
+    held_out = [k >= len(learned) for k in range(len(texts))]
+    chunk = model._Texts.of(pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "held_out": held_out, "text": texts}))
+    counts = model._distinct_runs(chunk, 48)[1]
+    tokens = int(chunk.lengths[:len(learned)].sum())
+    distinct = len(np.unique(chunk.place[:tokens]))
+    return model.Automaton(chunk, 48, counts, tokens, distinct), np.cumsum(chunk.lengths)
 
 
 def test_next_word_chances_add_up_to_one():
-    """Over all words and the unknown one, after every state that a text can go on from."""
-    import numpy as np
-
-    automaton, words, grams = _automaton(["a b a c", "b a b", "c a b a a"])
-    ends = {g for g in range(len(grams.keys)) if grams.end[g] in (4, 8, 14)}
-    states = [0] + [g + 1 for g in np.flatnonzero(grams.order < 3) if g not in ends]
-    everything = np.append(words, len(grams.keys) + 5)
-    for state in states:
-        _, scores = automaton.read(np.full(len(everything), state), everything)
-        assert math.isclose((10.0 ** scores).sum(), 1), state
+    """Over all words, the end and an unknown word, after states of any length."""
+    states = ["", "a", "b", "a b", "b a", "c a", "new a", "a new"]
+    reads = [f"{state} {word}".strip() for state in states for word in ("a", "b", "c", "unheard")]
+    automaton, ends = _automaton(["a b a c", "b a b", "c a b a a"], reads + states)
+    scores, ends = 10.0 ** automaton.walk(), ends[3:]
+    for k in range(len(states)):
+        words = sum(scores[ends[4 * k + j] - 2] for j in range(4))
+        assert math.isclose(words + scores[ends[len(reads) + k] - 1], 1), states[k]
 
 
 def test_a_failure_leads_to_the_state_without_the_oldest_word():
-    """By hand: "a b" is followed by "c" alone, so "d" is read from the state "b"."""
+    """By hand: "c" alone follows "a b", so in "a b d" the last word is read from the state "b"."""
     import numpy as np
 
-    automaton, _, grams = _automaton(["a b c", "b d"])
-    state, number = np.zeros(1, np.int64), lambda p: np.array([grams.at[1, p]])
-    for place in (0, 1):
-        state, _ = automaton.read(state, number(place))
-    assert state[0] == grams.at[2, 1] + 1
-    state, score = automaton.read(state, number(5))
-    assert state[0] == grams.at[2, 5] + 1
-    single = (1 - 0.75) / 7
-    from_b = (1 - 0.75 * 2 ** -0.1) * 1 / 2 + 0.75 * 2 ** -0.1 * single
+    automaton, ends = _automaton(["a b c", "b d"], ["a b d"])
+    place = np.array([ends[-1] - 2])
+    state, score = automaton.read(automaton.at[2, place - 1], place)
+    assert state[0] == automaton.at[2, place[0]]
+    from_b = (1 - 0.75 * 2 ** -0.1) * 1 / 2 + 0.75 * 2 ** -0.1 * (1 - 0.75) / 7
     assert math.isclose(10 ** score[0], 0.75 * from_b)
