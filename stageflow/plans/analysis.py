@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stageflow.operators import approx, campaigns, flows, forecast, journeys, models, segments, spend, stats, users
+from stageflow.operators import approx, campaigns, comparisons, flows, forecast, journeys, models, segments, spend, stats, users
 from stageflow.plans.inputs import ad_touches, campaign_spend, sessions, typed_events
 
 
@@ -99,3 +99,11 @@ def clean_segment_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.conversion_drivers(sessions(spark, data_dir))
+
+
+def conversion_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.conversion_change_breakdown(sessions(spark, data_dir))
+
+
+def abandonment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.abandonment_recovery(sessions(spark, data_dir))
