@@ -19,7 +19,7 @@ from stageflow.llm.tokens import default_vocabulary, encoder
 CONTROL = re.compile(r"\\|###|</turn>|:")
 _TEXT_CONTROL = re.compile(r"\\|###|</turn>")
 _ESCAPED = re.compile(r"\\(\\|###|</turn>|:)")
-_TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\<]|\\.|<(?!/turn>))*)</turn>\n", re.DOTALL)
+_TURN = re.compile(r"### ((?:[^\\:]++|\\.)*+): ((?:[^\\<]++|\\.|<(?!/turn>))*+)</turn>\n", re.DOTALL)
 
 _INTERVALS = "array<struct<start: int, end: int>>"
 PACKS = (f"pack_id long, token_ids binary, positions binary, "

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -12,6 +13,9 @@ import tiktoken
 #: How the vocabulary's pre-tokenizer splits text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 400_000
+#: The pattern can't hold about a million blanks at once, so longer runs are encoded in parts.
+BLANKS = 1 << 18
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{%d}(?=\s\s)" % BLANKS)
 
 
 def default_vocabulary() -> str:
@@ -49,6 +53,12 @@ class TextEncoder:
         self.size = max([*ranks.values(), *special.values()]) + 1
 
     def encode_whole(self, text: str) -> bytes:
+        if len(text) > BLANKS:
+            cuts = [m.end() for m in _LONG_BLANKS.finditer(text)]
+            return b"".join(self._encode_part(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)]))
+        return self._encode_part(text)
+
+    def _encode_part(self, text: str) -> bytes:
         return np.array(self._bpe.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:

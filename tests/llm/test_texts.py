@@ -6,11 +6,11 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-from stageflow.llm.chat_trees import format_conversations, read_conversations
+from stageflow.llm.chat_trees import format_conversations, format_turn, parse_turns, read_conversations
 from stageflow.llm.contamination import contaminated_documents, drop_contaminated, tile
 from stageflow.llm.licences import default_notices, find_licences
 from stageflow.llm.packing import pack_documents
-from stageflow.llm.tokens import default_vocabulary
+from stageflow.llm.tokens import default_vocabulary, encoder
 from stageflow.llm.url_lists import judge_urls
 
 
@@ -114,3 +114,12 @@ def test_benchmark_items_without_an_id_are_found(spark, make_docs):
     docs = make_docs([(1, f"so {item} there"), (2, "nothing of it")])
     assert [(r.doc_id, r.item_id, r.coverage) for r in contaminated_documents(docs, benchmark).collect()] == [(1, None, 1.0)]
     assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [2]
+
+
+def test_long_runs_of_blanks_are_encoded():
+    """A made-up text with more blanks or line breaks than the splitting pattern can hold."""
+    tokens = encoder(default_vocabulary())
+    for text in ("a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "a \n" * 3 + "\t " * 600_000 + "é"):
+        assert tokens.decode(tokens.encode(text)) == text
+    text = "<\\ :" * 500_000 + " " * 1_200_000
+    assert parse_turns("".join(format_turn("user: x", text))) == [("user: x", text)]
