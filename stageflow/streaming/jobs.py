@@ -13,9 +13,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stageflow.operators import funnel, users
 from stageflow.operators.sessions import SESSION_TABLE_COLUMNS, finish_session_table, session_table_aggregates
@@ -32,10 +35,33 @@ def raw_event_stream(spark: SparkSession, source_dir: str, files_per_trigger: in
     return reader.parquet(source_dir)
 
 
-def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+#: Keeps state on the executors' disks, with a bound on the memory for it. In the heap, where
+#: Spark keeps it by default, two versions of every key would have to fit.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _run(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Start the stream. It takes the session's settings as they are now; a checkpoint that
+    holds state already keeps the kind of store that it began with."""
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with _settings(SparkSession.active(), STATE_SETTINGS):
+        return writer.start()
 
 
 def start_typed_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,

@@ -60,3 +60,13 @@ def test_late_row_bridges_gap_sessions(spark):
     ev = type_events(spark.createDataFrame(FIRST + LATER, RAW_SCHEMA))
     u1 = users.gap_sessions(ev).filter("user_id = 'U1'").collect()
     assert len(u1) == 1 and u1[0].events == 5
+
+
+def test_state_is_kept_outside_the_heap(spark):
+    base = f"{shared_dir(spark)}/tests/stream-state-{uuid.uuid4().hex}"
+    spark.createDataFrame(FIRST, RAW_SCHEMA).write.parquet(f"{base}/landing")
+    query = jobs.start_session_table(spark, f"{base}/landing", f"{base}/out", f"{base}/checkpoint")
+    query.awaitTermination()
+    [state] = query.recentProgress[0]["stateOperators"]
+    assert state["numRowsTotal"] == 3 and any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
