@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.stages import is_stage
+from stageflow.sources.sinks import stored
 from stageflow.spec import DEFAULT_SPEC, FunnelSpec
 
 SCORING_START = dt.date(2026, 2, 23)
@@ -102,7 +103,7 @@ def _fit_and_score(features: DataFrame, label: str, categorical: list[str], nume
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
     )
     is_train = F.col("session_date") < F.lit(scoring_start)
-    encoded = _rate_features(filled, is_train, categorical)
+    encoded = stored(_rate_features(stored(filled, "score-inputs"), is_train, categorical), "score-features")
     rates = [f"rate_{k}" for k in categorical]
     if numeric:
         encoded = encoded.withColumn("known", reduce(Column.__add__, map(F.col, rates)))
