@@ -16,6 +16,9 @@ from stageflow.operators.stats import wilson_bounds
 from stageflow.sources.sinks import stored
 from stageflow.spec import DEFAULT_SPEC, FunnelSpec
 
+#: How many combinations of segments one task takes in a step of a fit.
+ROWS_PER_TASK = 100_000
+
 
 def funnel_by_first_touch(st: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Sessions per stage and step rates for every first-touch segment value.
@@ -65,21 +68,24 @@ def conversion_drivers(st: DataFrame, penalty: float = 0.0005, spec: FunnelSpec
     session converts or none does.
 
     Sessions with the same segments count as one weighted row, so fitting costs as much as
-    there are combinations. Values are indexed on the driver, as the model has one
-    coefficient for each."""
+    there are combinations. These rows are brought together first, since every step of the
+    fit starts a task for each of their partitions. Values are indexed on the driver, as the
+    model has one coefficient for each."""
     dims = list(spec.segments)
     keys = [F.coalesce(F.concat(F.lit("="), segment_key(F.col(c))), F.lit("no value")).alias(c) for c in dims]
-    groups = stored(st.groupBy(*keys, F.col(f"reached_{spec.last.key}").cast("double").alias("label")).agg(F.count(F.lit(1)).alias("weight")), "driver-counts")
+    counts = st.groupBy(*keys, F.col(f"reached_{spec.last.key}").cast("double").alias("label")).agg(F.count(F.lit(1)).alias("weight"))
+    groups = stored(counts, "driver-counts")
     sessions = reduce(DataFrame.union, [groups.groupBy(F.lit(c).alias("dimension"), F.col(c).alias("value")).agg(F.sum("weight").alias("sessions")) for c in dims])
     segment = F.when(F.col("value").startswith("="), F.substr("value", F.lit(2))).alias("segment")
     if groups.select("label").distinct().count() < 2:
         return sessions.select("dimension", segment, "sessions", F.lit(None).cast("double").alias("odds_ratio"))
 
+    together = groups.coalesce(1 + groups.count() // ROWS_PER_TASK)
     indexer = StringIndexer(inputCols=dims, outputCols=[f"{c}_index" for c in dims], stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=indexer.getOutputCols(), outputCols=[f"{c}_vector" for c in dims], dropLast=False)
     assembler = VectorAssembler(inputCols=encoder.getOutputCols(), outputCol="features")
     model = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-12)
-    fitted = Pipeline(stages=[indexer, encoder, assembler, model]).fit(groups)
+    fitted = Pipeline(stages=[indexer, encoder, assembler, model]).fit(together)
     names = [(c, value) for c, values in zip(dims, fitted.stages[0].labelsArray) for value in values]
     rows = [(c, value, float(w)) for (c, value), w in zip(names, fitted.stages[-1].coefficients)]
     ratios = st.sparkSession.createDataFrame(rows, "dimension string, value string, coefficient double")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stageflow.operators import models
+from stageflow.operators import models, segments
 from stageflow.operators.sessions import session_table
 from stageflow.sources.events import type_events
 from stageflow.sources.raw import RAW_SCHEMA
@@ -31,3 +31,19 @@ def test_scoring_reads_the_sessions_once(spark):
     st = session_table(ev).withColumn("device", F.udf(device, "string")("device"))
     scored = models.checkout_abandonment_risk(st, ev)
     assert scored.count() == 50 and read.value == 180
+
+
+def test_few_combinations_are_fitted_in_one_task(spark, monkeypatch):
+    fit, partitions = segments.Pipeline.fit, []
+
+    def counted(pipeline, rows):
+        partitions.append(rows.rdd.getNumPartitions())
+        return fit(pipeline, rows)
+
+    monkeypatch.setattr(segments.Pipeline, "fit", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    try:
+        assert segments.conversion_drivers(session_table(_events(spark))).count() == 7
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert partitions == [1]
