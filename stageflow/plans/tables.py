@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.operators.insights import kpi_summary
-from stageflow.operators.joins import broadcast_if_small, keys_held_by
+from stageflow.operators.joins import is_small, keys_held_by, may_be_among
 from stageflow.operators.quality import deduplicate_events as dedupe
 from stageflow.operators.sessions import SESSION_TABLE_COLUMNS, session_table
 from stageflow.plans.inputs import late_raw_events, raw_events, typed_events
@@ -38,7 +38,11 @@ def write_sessions(st: DataFrame, target: str) -> None:
     """Store session rows by start date. Rows of one date are brought together first, and a
     date with many rows is split again, so the number of files follows the data and not the
     number of tasks times dates."""
-    replace_table(st.hint("rebalance", "session_date"), target, partition_by=["session_date"])
+    replace_table(_by_date(st), target, partition_by=["session_date"])
+
+
+def _by_date(st: DataFrame) -> DataFrame:
+    return st.hint("rebalance", "session_date")
 
 
 def read_session_table(spark: SparkSession, target: str) -> DataFrame:
@@ -116,7 +120,7 @@ def append_delivery(spark: SparkSession, delivery_raw: DataFrame, target: str, s
     New rows are staged first, so the append never reads the table it writes to.
     """
     added = stage_new_rows(spark, delivery_raw, target, staging)
-    added.write.mode("append").parquet(target)
+    added.write.mode("append").option("compression", "zstd").parquet(target)
     return added
 
 
@@ -153,15 +157,27 @@ def merge_sessions(spark: SparkSession, events_target: str, sessions_source: str
     names is recomputed from all its stored events (a semi join on the session key); other
     sessions keep their stored rows; the result is written as a new table version. A run
     that stopped after the append is mended by running it again: the events are held
-    already, and their sessions are still recomputed. The touched session ids are broadcast when they are measured small, so
-    neither stored table is shuffled to find them.
+    already, and their sessions are still recomputed.
+
+    The touched session ids are broadcast when they are measured small; else a bitmap of them
+    keeps most other rows out of the joins that find them. Either way neither stored table is
+    shuffled as a whole, and most kept sessions go from the old version's dates to the new
+    one's as they are.
     """
     append_delivery(spark, delivery_raw, events_target, staging)
-    touched = broadcast_if_small(delivery_raw.filter(F.col("session_id").isNotNull()).select("session_id").distinct())
+    touched = delivery_raw.filter(F.col("session_id").isNotNull()).select("session_id").distinct()
     events = read_table(spark, events_target).select(*TYPED_COLUMNS)
-    recomputed = session_table(events.join(touched, "session_id", "left_semi"))
-    kept = read_session_table(spark, sessions_source).join(touched, "session_id", "left_anti")
-    write_sessions(kept.unionByName(recomputed), sessions_target)
+    stored = read_session_table(spark, sessions_source)
+    if is_small(touched):
+        touched = F.broadcast(touched)
+        kept = stored.join(touched, "session_id", "left_anti")
+        changed = session_table(events.join(touched, "session_id", "left_semi"))
+    else:
+        suspect = may_be_among(touched, "session_id")
+        kept = stored.where(~suspect)
+        recomputed = session_table(events.where(suspect).join(touched, "session_id", "left_semi"))
+        changed = stored.where(suspect).join(touched, "session_id", "left_anti").unionByName(recomputed)
+    replace_table(kept.unionByName(_by_date(changed)), sessions_target, partition_by=["session_date"])
 
 
 def merge_late_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

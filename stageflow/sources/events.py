@@ -76,9 +76,12 @@ def split_valid_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def raw_digest(raw: DataFrame) -> DataFrame:
-    """Add ``raw_digest``: a SHA-256 fingerprint of the ten raw texts (NULL-aware), the
-    identity used to recognise a re-sent raw row."""
-    return raw.withColumn("raw_digest", F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
+    """Add ``raw_digest``: a fingerprint of the ten raw texts (NULL-aware), the identity used
+    to recognise a re-sent raw row. It is the first 16 bytes of their SHA-256 digest, since it
+    is stored and shuffled with every event; two of a trillion rows share one by chance with a
+    probability below 1 in 10^14."""
+    digest = F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256)
+    return raw.withColumn("raw_digest", F.unhex(F.substring(digest, 1, 32)))
 
 
 def type_events_keyed(raw: DataFrame) -> DataFrame:

@@ -28,8 +28,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     """Write ``df`` to ``target`` (a path, or a catalog table when ``fmt`` is 'table'),
-    replacing any previous copy, so that a rerun leaves exactly one copy."""
+    replacing any previous copy, so that a rerun leaves exactly one copy. Parquet files are
+    compressed with zstd, which keeps tables of events a good deal smaller than the default."""
     writer = df.write.mode("overwrite")
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "table":

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import norm_rows
+from stageflow.operators.joins import may_be_among
 from stageflow.operators.sessions import session_table
 from stageflow.plans import tables
 from stageflow.plans.inputs import late_raw_events, raw_events
@@ -64,6 +65,22 @@ def test_merge_twice_changes_nothing_and_equals_rebuild(spark, odd_dir, broadcas
     assert v2 == v3 == norm_rows(rebuilt.collect())
 
 
+def test_digests_take_16_bytes_an_event(spark):
+    # Made-up rows that differ in one text, NULL and empty text being different.
+    rows = [("U-1", "s1", "2026-02-02 09:00:00", "Browse", None, x, "Direct", "Home", "1.50", "Yes") for x in ("North", "", None)]
+    digests = [r.raw_digest for r in type_events_keyed(spark.createDataFrame(rows * 2, RAW_SCHEMA)).collect()]
+    assert {len(d) for d in digests} == {16}
+    assert len({bytes(d) for d in digests}) == 3
+
+
+def test_few_other_rows_reach_a_join_with_many_keys(spark):
+    ids = spark.range(40_000).select(F.when(F.col("id") > 0, F.concat(F.lit("s"), "id")).alias("session_id"))
+    wanted = ids.where("int(substr(session_id, 2)) % 4 = 0")
+    passed = {r.session_id for r in ids.where(may_be_among(wanted, "session_id")).collect()}
+    assert {r.session_id for r in wanted.collect()} <= passed
+    assert None not in passed and len(passed) < 12_500
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Made-up rows with commas, quotes, line breaks, outer blanks, non-ASCII letters,
     # empty strings and a long value.
