@@ -154,19 +154,22 @@ def _merge_words(group: pa.Table) -> pa.Table:
 
 
 def key_bits(size: int) -> int:
-    """How many bits of their hashes tell n-grams apart in ``size`` bytes of text: so many that
-    one which no text has is taken for another with a chance of less than one in 500."""
-    return min(63, max(48, 8 + math.ceil(math.log2(1 + size))))
+    """How many bits tell n-grams apart in ``size`` bytes of text, two of them by the number of
+    words: so many that one which no text has is taken for another with a chance of less than
+    one in 500."""
+    return min(63, max(48, 10 + math.ceil(math.log2(1 + size))))
 
 
 def _runs(texts: _Texts, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The keys of all runs of 1 to ``ORDER`` words, shorter ones first, and for each number of
-    words where the runs end."""
+    words where the runs end. The lowest two bits of a key are the number of words, so that runs
+    of different lengths never have the same key, however many there are."""
     tokens = texts.words[texts.place]
     since = np.arange(len(tokens)) - np.repeat(np.cumsum(texts.lengths) - texts.lengths, texts.lengths)
     ends = [np.flatnonzero(since >= n - 1) for n in range(1, ORDER + 1)]
     keys = [ngram_hashes(tokens, n)[e - n + 1] if len(e) else tokens[:0] for n, e in enumerate(ends, 1)]
-    return np.concatenate(keys) >> np.uint64(64 - bits), ends
+    lengths = np.repeat(np.arange(1, ORDER + 1, dtype=np.uint64), [len(e) for e in ends])
+    return (np.concatenate(keys) >> np.uint64(66 - bits) << np.uint64(2)) | lengths, ends
 
 
 def _distinct_runs(texts: _Texts, bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -108,7 +108,7 @@ def test_scores_do_not_depend_on_how_texts_are_batched(spark, make_docs):
     assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in range(90))
 
 
-def _automaton(learned, read=()):
+def _automaton(learned, read=(), bits=48):
     """The automaton of texts of which the first ones are learned from."""
     import numpy as np
     import pyarrow as pa
@@ -118,10 +118,10 @@ def _automaton(learned, read=()):
     texts = [*learned, *read]
     held_out = [k >= len(learned) for k in range(len(texts))]
     chunk = model._Texts.of(pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "held_out": held_out, "text": texts}))
-    counts = model._distinct_runs(chunk, 48)[1]
+    counts = model._distinct_runs(chunk, bits)[1]
     tokens = int(chunk.lengths[:len(learned)].sum())
     distinct = len(np.unique(chunk.place[:tokens]))
-    return model.Automaton(chunk, 48, counts, tokens, distinct), np.cumsum(chunk.lengths)
+    return model.Automaton(chunk, bits, counts, tokens, distinct), np.cumsum(chunk.lengths)
 
 
 def test_next_word_chances_add_up_to_one():
@@ -145,3 +145,12 @@ def test_a_failure_leads_to_the_state_without_the_oldest_word():
     assert state[0] == automaton.at[2, place[0]]
     from_b = (1 - 0.75 * 2 ** -0.1) * 1 / 2 + 0.75 * 2 ** -0.1 * (1 - 0.75) / 7
     assert math.isclose(10 ** score[0], 0.75 * from_b)
+
+
+def test_ngrams_of_different_lengths_are_told_apart_when_hashes_meet():
+    """With few bits, as many of these n-grams meet as 48 bits would let meet in a large corpus."""
+    draw = random.Random(7)
+    automaton, ends = _automaton([" ".join(str(draw.randrange(300)) for _ in range(40)) for _ in range(100)], bits=20)
+    assert len(automaton.walk()) == ends[-1]
+    longer = automaton.length[:-1] > 1
+    assert (automaton.length[automaton.failure[:-1]] == automaton.length[:-1] - 1)[longer].all()
