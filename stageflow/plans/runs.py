@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from stageflow.operators import abandonment, funnel, insights, quality, revenue, sessions as sess
 from stageflow.plans.inputs import raw_events
 from stageflow.sources.events import type_events
-from stageflow.plans.tables import read_session_table, store_session_table, store_typed_events
-from stageflow.sources.sinks import export_csv, read_table, replace_table, run_dir
+from stageflow.plans.tables import read_session_table, store_session_table
+from stageflow.sources.sinks import bucketed_table, export_csv, read_table, replace_table, run_dir
+from stageflow.spec import DEFAULT_SPEC
+
+#: Events in one bucket of the stored table, which one task reads.
+BUCKET_ROWS = 500_000
 
 EVENT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "duplicate_events": quality.duplicate_events,
@@ -98,14 +102,16 @@ def manifest(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
 
 def report_run(spark: SparkSession, raw: DataFrame, base: str) -> list[tuple[str, str]]:
     """Type and store the events, run every audit and report from the stored table, then
-    store the session table and run its checks."""
-    events_path = f"{base}/typed_events"
-    store_typed_events(raw, events_path)
-    ev = read_table(spark, events_path)
+    store the session table and run its checks.
+
+    Nearly every report groups events by session, so they are stored in buckets of sessions:
+    they are shuffled once, and not again for each report."""
+    events_path, sessions_path = f"{base}/typed_events", f"{base}/session_table"
+    buckets = max(spark.sparkContext.defaultParallelism, -(-raw.count() // BUCKET_ROWS))
     written = [("typed_events", events_path)]
-    written += _write_all(spark, ev, EVENT_REPORTS, f"{base}/reports")
-    sessions_path = f"{base}/session_table"
-    store_session_table(ev, sessions_path)
+    with bucketed_table(type_events(raw), events_path, DEFAULT_SPEC.session, buckets) as ev:
+        written += _write_all(spark, ev, EVENT_REPORTS, f"{base}/reports")
+        store_session_table(ev, sessions_path)
     written.append(("session_table", sessions_path))
     written += _write_all(spark, read_session_table(spark, sessions_path), SESSION_CHECKS, f"{base}/checks")
     return written

@@ -7,6 +7,8 @@ previous copy instead of adding to it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bucketed_table(df: DataFrame, target: str, key: str, buckets: int) -> Iterator[DataFrame]:
+    """``df`` stored at ``target`` in buckets of ``key``, replacing any previous copy, and read
+    back so that steps which group by ``key``, alone or with other columns, need no shuffle.
+
+    Spark only knows buckets from its catalog. The table has a name there while the context
+    lasts; its files stay and can be read by their path like those of :func:`replace_table`.
+    Rows with the same key, NULL included, are in one bucket."""
+    spark, name = df.sparkSession, f"stageflow_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.mode("overwrite").format("parquet").option("compression", "zstd")
+    writer.option("path", target).bucketBy(buckets, key).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def read_table(spark: SparkSession, target: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a table written by :func:`replace_table`."""
     if fmt == "table":

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from table_checks import norm_rows
 from stageflow.operators.joins import may_be_among
-from stageflow.operators.sessions import session_table
-from stageflow.plans import tables
+from stageflow.operators.sessions import session_stage_flags, session_table
+from stageflow.plans import runs, tables
 from stageflow.plans.inputs import late_raw_events, raw_events
 from stageflow.sources.events import type_events, type_events_keyed
 from stageflow.sources.raw import RAW_SCHEMA
@@ -96,3 +96,21 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert norm_rows(back.collect()) == norm_rows(st.collect())
     header = spark.read.text(target).filter(F.col("value").startswith("session_id,")).count()
     assert header >= 1
+
+
+def test_reports_of_a_run_group_by_session_without_a_shuffle(spark, odd_dir, monkeypatch, capsys):
+    plans = []
+
+    def flags(ev):
+        session_stage_flags(ev).explain()
+        plans.append(capsys.readouterr().out)
+        return session_stage_flags(ev)
+
+    monkeypatch.setattr(runs, "EVENT_REPORTS", {"flags": flags})
+    base, named = _fresh(spark, "run"), spark.catalog.listTables()
+    raw = raw_events(spark, odd_dir)
+    written = dict(runs.report_run(spark, raw, base))
+    assert "Aggregate" in plans[0] and "Exchange" not in plans[0]
+    assert norm_rows(read_table(spark, written["flags"]).collect()) == norm_rows(session_stage_flags(type_events(raw)).collect())
+    assert norm_rows(read_table(spark, written["typed_events"]).collect()) == norm_rows(type_events(raw).collect())
+    assert spark.catalog.listTables() == named
