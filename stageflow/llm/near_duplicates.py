@@ -4,7 +4,7 @@ A distinct set of shingles is a node, named by a 64-bit digest, so exact copies
 each other. Two sets of the wanted similarity share one of their rarest shingles (the
 prefix). Sets that share one meet first in a star: each is compared with the most typical
 set among those it shares with. What this leaves apart is compared in tiles, one for each
-shared shingle and band of set sizes, where hashed bitmaps bound the overlap from above.
+group of shingles that the same sets share and band of set sizes, where hashed bitmaps bound the overlap from above.
 The sorted sets themselves decide every link.
 """
 
@@ -34,6 +34,8 @@ COMMON = 0.0005
 #: Prefixes are longer than needed by a shingle for this many in the set, and similar sets
 #: then share as many more. That keeps out sets that have a few shingles in common by chance.
 _MORE = 20
+#: Prefix shingles that this many sets share are merged when nearly the same sets share them.
+_WIDE = 16
 _HELD = 1 << 20
 _MEMBERS = 1 << 16
 _FILTER_WORDS = 1 << 20
@@ -228,6 +230,19 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return met.where(_may_link(percent)).select("a", "b")
 
 
+def _merged_keys(shared: DataFrame) -> DataFrame:
+    """The prefix shingles of ``shared`` with one key for all that the same sets share, and for
+    those among ``_WIDE`` sets or more that nearly the same sets share; ``weight`` tells how many
+    of them a set has. A passage in two texts is then one key, however long it is, and so are
+    most shingles of a family of versions. Sets that share a shingle always share its key, and
+    the smaller of their weights, summed over keys, is never less than the shingles they share."""
+    least = [F.min(F.xxhash64("node", F.lit(i))) for i in range(2)]
+    merged = F.when(F.count("node") >= _WIDE, F.xxhash64(*least)).otherwise(F.bit_xor(F.xxhash64("node")))
+    keys = stored(shared.groupBy("key").agg(merged.alias("merged"), F.count("node").alias("n")).where("n > 1").drop("n"), "merged-keys")
+    rows = shared.join(keys, "key").groupBy(F.col("merged").alias("key"), "node").agg(F.count(F.lit(1)).alias("weight"))
+    return stored(rows, "merged-shingles")
+
+
 def _stars(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Each set with the most typical of the sets it shares a prefix shingle with: the one
     with the largest part of its prefix shared."""
@@ -252,15 +267,15 @@ def _tiles(shared: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int)
     set's prefix has: long texts with a few common passages never get as far as their sets."""
     placed = stored(shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled-keys")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    met = stored(placed.join(stored(apart, "open-keys"), "key").select("key", "node", "component"), "open-shingles")
-    enough = met.groupBy("node").agg(F.count(F.lit(1)).alias("met")).join(nodes, "node").where(F.col("met") >= _least_shared(percent)).drop("met", "held")
+    met = stored(placed.join(stored(apart, "open-keys"), "key").select("key", "weight", "node", "component"), "open-shingles")
+    enough = met.groupBy("node").agg(F.sum("weight").alias("met")).join(nodes, "node").where(F.col("met") >= _least_shared(percent)).drop("met", "held")
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100)).cast("long")
     tiles = stored(met.join(enough, "node").withColumn("band", band).withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1))), "tiles")
     x, y = tiles.alias("x"), tiles.alias("y")
     met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.tile") == F.col("y.tile")) & (F.col("x.tile") == F.greatest("x.band", "y.band"))
                  & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
     smaller = F.least("x.n_shingles", "y.n_shingles").alias("smaller")
-    pairs = met.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), smaller).agg(F.count(F.lit(1)).alias("held"))
+    pairs = met.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"), smaller).agg(F.sum(F.least("x.weight", "y.weight")).alias("held"))
     return pairs.where(F.col("held") > F.floor(F.col("smaller") / _MORE)).select("a", "b")
 
 
@@ -297,7 +312,7 @@ def _named_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
     sizes = rows.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
     close = stored(held.join(sizes, "node").where(F.col("held") >= _least_shared(percent)).select("node", "held"), "meeting-sets")
     nodes = stored(rows.select("node", "n_shingles", *_BITS).join(close, "node").dropDuplicates(["node"]), "meeting-bitmaps")
-    shared = stored(shared.join(close.select("node"), "node"), "close-shingles")
+    shared = _merged_keys(stored(shared.join(close.select("node"), "node"), "close-shingles"))
     sets = _wanted_sets(texts, nodes.select("node"), words)
     links = _links(_possible(_stars(shared, nodes, percent), nodes, percent), sets, percent)
     more = _links(_tiles(shared, nodes, connected_components(links), percent), sets, percent)

@@ -10,7 +10,7 @@ from hashlib import sha256
 
 from stageflow.llm.components import connected_components
 from stageflow.llm.exact_duplicates import drop_duplicates, duplicate_groups
-from stageflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from stageflow.llm.near_duplicates import _merged_keys, drop_near_duplicates, near_duplicate_classes
 
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
 
@@ -50,6 +50,22 @@ def test_near_duplicate_classes_equal_brute_force(make_docs):
     assert {tuple(r) for r in got} == classes(rows)
 
 
+def test_shingles_that_the_same_sets_share_are_one_key(spark):
+    draw = random.Random(5)
+    passage = {k: {1, 2} for k in range(300)}
+    family = {k: {n for n in range(100, 160) if draw.random() < 0.95} for k in range(300, 400)}
+    shared = passage | family | {400: {1, 3}, 401: {2}}
+    rows = _merged_keys(spark.createDataFrame([(k, n) for k, nodes in shared.items() for n in nodes], "key long, node long")).collect()
+    assert len(rows) < 0.5 * sum(map(len, shared.values()))
+    held = {}
+    for r in rows:
+        held.setdefault(r.node, {})[r.key] = r.weight
+    assert sorted(held[1].values()) == [1, 300] and list(held[2].values()) == [300] and list(held[3].values()) == [1]
+    for a, b in [(1, 2), (1, 3), (100, 101), (120, 159)]:
+        both = sum(min(w, held[b].get(k, 0)) for k, w in held[a].items())
+        assert both >= sum(a in nodes and b in nodes for nodes in shared.values())
+
+
 def test_one_document_of_each_class_stays(make_docs):
     rows = versions()
     kept = drop_near_duplicates(make_docs(rows))
